@@ -47,6 +47,23 @@ def with_keywords(df: DataFrame, stop_words: DataFrame, key=("kind", "item_id"),
     )
 
 
+def with_keyword_array(df: DataFrame, stop_words: DataFrame, key=("kind", "item_id"),
+                       text_col: str = "summary", out: str = "kw") -> DataFrame:
+    """Add ``out``: the keyword list of the folded ``text_col`` as a sorted array."""
+    words = stop_word_list(stop_words)
+    if words is not None:
+        return df.withColumn(out, tx.keyword_array(F.col(text_col), words))
+    toks = (
+        df.select(*key, F.explode(F.array_distinct(tx.tokens(F.col(text_col)))).alias("token"))
+        .join(normalized_stop_words(stop_words), "token", "left_anti")
+        .groupBy(*key)
+        .agg(F.array_sort(F.collect_list("token")).alias(out))
+    )
+    return df.join(toks, list(key), "left").withColumn(
+        out, F.coalesce(F.col(out), F.array().cast("array<string>"))
+    )
+
+
 def entity_matcher(gazetteer: DataFrame):
     """A function Column -> Column giving the entity list of a folded text, or None
     if the gazetteer is too large to compile into one expression."""
