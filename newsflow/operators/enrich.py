@@ -117,3 +117,25 @@ def enrich(items: DataFrame, stop_words: DataFrame, gazetteer: DataFrame, need=E
     if "topic_id" in need:
         out = with_topic(out)
     return out
+
+
+class Enricher:
+    """:func:`enrich` with the reference lists loaded once, for repeated use
+    (for example once per micro-batch)."""
+
+    def __init__(self, stop_words: DataFrame, gazetteer: DataFrame):
+        self.stop_words = stop_words
+        self.gazetteer = gazetteer
+        self.words = stop_word_list(stop_words)
+        self.matcher = entity_matcher(gazetteer)
+
+    def __call__(self, items: DataFrame) -> DataFrame:
+        out = with_folded(items)
+        if self.words is not None:
+            out = out.withColumn("key_words", tx.join_or(tx.keyword_array(F.col("summary"), self.words),
+                                                         tx.NO_KEYWORDS))
+        else:
+            out = with_keywords(out, self.stop_words)
+        out = out.withColumn("entities", self.matcher(F.col("summary"))) if self.matcher is not None \
+            else with_entities(out, self.gazetteer)
+        return with_topic(out)

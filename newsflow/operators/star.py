@@ -67,9 +67,15 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_DIM_ROWS) -> DataFra
     return F.broadcast(df)
 
 
-def lookup_source(items: DataFrame, lookup: DataFrame) -> DataFrame:
+def prepare_lookup(lookup: DataFrame) -> DataFrame:
+    """The (news_site, source_id) side of the key lookup, marked for broadcast when
+    proven small; prepare once to reuse across many lookups."""
+    return small_side(lookup.withColumnRenamed("name", "news_site"))
+
+
+def lookup_source(items: DataFrame, lookup: DataFrame, prepared: bool = False) -> DataFrame:
     """Inner join on the exact site name; null and unknown sites drop out."""
-    side = small_side(lookup.withColumnRenamed("name", "news_site"))
+    side = lookup if prepared else prepare_lookup(lookup)
     return items.join(side, "news_site", "inner")
 
 
