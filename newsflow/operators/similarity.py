@@ -44,20 +44,23 @@ def similar_set_pairs(sets: DataFrame, num: int = 4, den: int = 5) -> DataFrame:
     tokens = sets.select("set_id", "n", F.explode("kw").alias("token"))
     df = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     ranked = tokens.join(df, "token")
-    prefix_len = F.col("n") - _ceil_frac(F.col("n"), num, den) + F.lit(1)
+    # For a pair with |x| <= |y| and Jaccard >= t, the overlap is at least
+    # ceil(2t/(1+t) |x|) and at least ceil(t |y|), so x's shorter index prefix
+    # and y's probe prefix share a token.
+    probe_len = F.col("n") - _ceil_frac(F.col("n"), num, den) + F.lit(1)
+    index_len = F.col("n") - _ceil_frac(F.col("n"), 2 * num, num + den) + F.lit(1)
     ordered = ranked.groupBy("set_id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("_o"))
-    prefixes = ordered.select(
-        "set_id", "n", F.explode(F.slice("_o", 1, prefix_len)).alias("_p")
-    ).select("set_id", "n", F.col("_p.token").alias("token"))
-    a = prefixes.select(F.col("set_id").alias("set_a"), F.col("n").alias("n_a"), "token")
-    b = prefixes.select(F.col("set_id").alias("set_b"), F.col("n").alias("n_b"), "token")
+    index = ordered.select(
+        F.col("set_id").alias("set_x"), F.col("n").alias("n_x"), F.explode(F.slice("_o", 1, index_len)).alias("_p")
+    ).select("set_x", "n_x", F.col("_p.token").alias("token"))
+    probe = ordered.select(
+        F.col("set_id").alias("set_y"), F.col("n").alias("n_y"), F.explode(F.slice("_o", 1, probe_len)).alias("_p")
+    ).select("set_y", "n_y", F.col("_p.token").alias("token"))
     cand = (
-        a.join(b, "token")
-        .where(F.col("set_a") < F.col("set_b"))
-        .where(
-            (F.least("n_a", "n_b") >= _ceil_frac(F.greatest("n_a", "n_b"), num, den))
-        )
-        .select("set_a", "set_b")
+        index.join(probe, "token")
+        .where((F.col("set_x") != F.col("set_y")) & (F.col("n_x") <= F.col("n_y")))
+        .where(F.col("n_x") >= _ceil_frac(F.col("n_y"), num, den))
+        .select(F.least("set_x", "set_y").alias("set_a"), F.greatest("set_x", "set_y").alias("set_b"))
         .distinct()
     )
     ka = sets.select(F.col("set_id").alias("set_a"), F.col("kw").alias("kw_a"))

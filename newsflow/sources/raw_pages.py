@@ -97,4 +97,4 @@ def write_pages(bodies: DataFrame, folder: str, page_key=("kind", "run_id", "pag
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Page files as rows: the folder's partition columns and the whole file as ``body``."""
-    return spark.read.option("wholetext", True).text(folder).withColumnRenamed("value", "body")
+    return spark.read.text(folder, wholetext=True).withColumnRenamed("value", "body")
