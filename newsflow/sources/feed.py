@@ -155,6 +155,8 @@ def feed_source(transport, sleep=time.sleep) -> type:
             return [_PagePartition(i + 1, off) for i, off in enumerate(offsets)]
 
         def read(self, partition):
+            if partition is None:
+                return
             page = fetch(transport, self.url, self._params(partition.offset), sleep)
             for pos, item in enumerate(page.get("results") or []):
                 yield (partition.page_no, pos) + _item_row(item)
