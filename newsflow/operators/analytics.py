@@ -312,7 +312,13 @@ def version_history(items: DataFrame) -> DataFrame:
     validity period; title and summary from the version's latest landing."""
     versions = items.groupBy(*ITEM_KEY, "updated_at").agg(
         F.min("run_id").alias("first_run_id"),
-        F.max_by(F.struct("title", "summary"), F.struct("fetched_at", "run_id", "page_no")).alias("_text"),
+        # Rows tied on landing order should be copies; if they differ anyway,
+        # prefer present text, then the larger text, so the choice is stable.
+        F.max_by(
+            F.struct("title", "summary"),
+            F.struct("fetched_at", "run_id", "page_no", F.col("title").isNotNull(), F.col("summary").isNotNull(),
+                     F.coalesce("title", F.lit("")), F.coalesce("summary", F.lit(""))),
+        ).alias("_text"),
     )
     w = Window.partitionBy(*ITEM_KEY).orderBy(F.col("updated_at").asc_nulls_first())
     last = Window.partitionBy(*ITEM_KEY)

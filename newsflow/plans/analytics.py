@@ -237,10 +237,12 @@ WHERE rank <= 10"""
 
 ITEM_VERSIONS_SQL = """WITH versions AS (
   SELECT kind, item_id, updated_at, min(run_id) AS first_run_id,
-         arg_max(title, (fetched_at, run_id, page_no)) AS title, arg_max(summary, (fetched_at, run_id, page_no)) AS summary
+         arg_max({'title': title, 'summary': summary},
+                 (fetched_at, run_id, page_no, title IS NOT NULL, summary IS NOT NULL,
+                  coalesce(title, ''), coalesce(summary, ''))) AS text
   FROM feed_items GROUP BY kind, item_id, updated_at)
 SELECT kind, item_id, CAST(row_number() OVER w AS INTEGER) AS version_no, updated_at AS valid_from,
        lead(updated_at) OVER w AS valid_to,
        row_number() OVER w = count(*) OVER (PARTITION BY kind, item_id) AS is_current,
-       first_run_id, title, summary
+       first_run_id, text.title AS title, text.summary AS summary
 FROM versions WINDOW w AS (PARTITION BY kind, item_id ORDER BY updated_at NULLS FIRST)"""
