@@ -13,8 +13,11 @@ output, which the result itself defines.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsflow.session import checkpoint_root
 
@@ -34,6 +37,10 @@ def keyword_sets(items: DataFrame, keywords_col: str = "kw", min_size: int = 5)
         .select(*ITEM_KEY, F.array_sort(F.array_distinct(keywords_col)).alias("kw"))
         .withColumn("set_id", F.sha2(F.array_join("kw", "\u0001"), 256))
     )
+    # Members and distinct sets both read this; write it once (reliably, in the
+    # checkpoint folder) instead of folding and tokenizing every text twice.
+    checkpoint_root(items.sparkSession)
+    with_sets = with_sets.checkpoint()
     members = with_sets.select(*ITEM_KEY, "set_id")
     sets = with_sets.groupBy("set_id").agg(F.first("kw").alias("kw")).withColumn("n", F.size("kw"))
     return members, sets
@@ -150,3 +157,66 @@ def story_groups(members: DataFrame, set_pairs: DataFrame) -> DataFrame:
         F.col("_first.item_id").alias("story_item_id"),
         "story_size",
     )
+
+
+# A prime just above 2**32: hash functions (a * h + b) mod P over 32-bit token
+# hashes, with a and b below 2**31, never overflow 64-bit arithmetic.
+_PRIME = 4294967311
+
+
+def _minhash_udf(n_hash: int, seed: int = 20250101):
+    """A pandas UDF giving ``n_hash`` min-hashes of an array of token hashes,
+    vectorized over each set's tokens with numpy."""
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, 1 << 31, size=n_hash, dtype=np.uint64)[:, None]
+    b = rng.integers(0, 1 << 31, size=n_hash, dtype=np.uint64)[:, None]
+    prime = np.uint64(_PRIME)
+    low32 = np.uint64(0xFFFFFFFF)
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def minhash(hashes: pd.Series) -> pd.Series:
+        out = []
+        for h in hashes:
+            x = np.asarray(h, dtype=np.int64).view(np.uint64) & low32
+            out.append(((a * x[None, :] + b) % prime).min(axis=1).astype(np.int64))
+        return pd.Series(out)
+
+    return minhash
+
+
+def lsh_set_pairs(sets: DataFrame, bands: int = 20, rows: int = 5, num: int = 4, den: int = 5) -> DataFrame:
+    """Pairs of distinct sets with Jaccard >= num/den, found by MinHash banding.
+
+    Each set gets ``bands * rows`` min-hashes (one seeded hash per function,
+    all JVM-side); sets agreeing on every hash of some band become candidates
+    through an equi-join on (band, band hash), and every candidate is verified
+    exactly. A pair of similarity s is found with probability
+    1 - (1 - s**rows)**bands: 0.9996 at 0.8 with the defaults. Output pairs
+    always meet the threshold exactly; recall is probabilistic.
+    """
+    token_hashes = F.transform("kw", lambda t: F.xxhash64(t))
+    minhash = _minhash_udf(bands * rows)(token_hashes)
+    band_keys = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda j: F.struct(j.alias("band"), F.xxhash64(F.slice("_mh", j * rows + 1, rows)).alias("bh")),
+    )
+    keyed = sets.select("set_id", minhash.alias("_mh")).select("set_id", F.explode(band_keys).alias("_b")).select(
+        "set_id", "_b.band", "_b.bh"
+    )
+    a = keyed.withColumnRenamed("set_id", "set_a")
+    b = keyed.withColumnRenamed("set_id", "set_b")
+    cand = a.join(b, ["band", "bh"]).where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
+    return _verify(cand, sets, num, den)
+
+
+def _verify(cand: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+    ka = sets.select(F.col("set_id").alias("set_a"), F.col("kw").alias("kw_a"))
+    kb = sets.select(F.col("set_id").alias("set_b"), F.col("kw").alias("kw_b"))
+    inter = F.size(F.array_intersect("kw_a", "kw_b"))
+    union = F.size("kw_a") + F.size("kw_b") - inter
+    return (
+        cand.join(ka, "set_a").join(kb, "set_b")
+        .withColumn("_i", inter).withColumn("_u", union)
+        .where(F.col("_i") * F.lit(den) >= F.col("_u") * F.lit(num))
+        .select("set_a", "set_b", (F.col("_i") / F.col("_u")).alias("jaccard"))
+    )

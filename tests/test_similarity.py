@@ -71,3 +71,24 @@ def test_components_do_not_depend_on_edge_order(spark):
     ca = {r.node: r.component for r in sim.connected_components(a).collect()}
     cb = {r.node: r.component for r in sim.connected_components(b).collect()}
     assert ca == cb == {1: 1, 2: 1, 3: 1, 7: 1, 4: 4, 5: 4, 6: 6}
+
+
+def test_minhash_pairs_are_exact_and_recall_high(spark):
+    rng = random.Random(11)
+    vocab = [f"w{i}" for i in range(60)]
+    sets = {}
+    for i in range(150):
+        base = set(rng.sample(vocab, rng.randint(8, 15)))
+        sets[("article", i)] = base
+        if i % 3 == 0:
+            near = set(base)
+            near.discard(sorted(near)[0])
+            sets[("blog", i)] = near
+    rows = [(k, i, sorted(v)) for (k, i), v in sets.items()]
+    members, uniq = sim.keyword_sets(spark.createDataFrame(rows, "kind string, item_id long, kw array<string>"))
+    got = {((r.kind_a, r.item_id_a), (r.kind_b, r.item_id_b)): r.jaccard
+           for r in sim.near_duplicate_pairs(members, sim.lsh_set_pairs(uniq)).collect()}
+    want = _brute(sets)
+    assert set(got) <= set(want)
+    assert len(got) >= 0.95 * len(want)
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in got)
