@@ -143,7 +143,7 @@ def item_version_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# DuckDB reference SQL over the raw tables.
+# DuckDB SQL stating the expected result over the raw tables.
 _DATED = "month_start AS (SELECT *, CAST(date_trunc('month', published_at) AS TIMESTAMP) AS month FROM facts)"
 
 SYNDICATED_GROUPS_SQL = f"""WITH {CURRENT_ITEMS_CTE},

@@ -49,7 +49,7 @@ def catalog_site_changes(spark: SparkSession, root: str) -> DataFrame:
     return site_set_changes(Inputs(spark, root).table("site_catalog"))
 
 
-# DuckDB reference SQL over the raw tables.
+# DuckDB SQL stating the expected result over the raw tables.
 CATALOG_LIST_ELEMENTS_SQL = """SELECT snapshot_id, CAST(pos - 1 AS INTEGER) AS position, news_sites[pos] AS name
 FROM site_catalog, range(1, len(news_sites) + 1) AS r(pos) WHERE news_sites IS NOT NULL"""
 

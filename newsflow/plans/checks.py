@@ -85,7 +85,7 @@ def dormant_catalog_sites(spark: SparkSession, root: str) -> DataFrame:
     return names.join(seen, "name", "left_anti")
 
 
-# DuckDB reference SQL over the raw tables.
+# DuckDB SQL stating the expected result over the raw tables.
 REPEATED_LANDING_KEYS_SQL = """SELECT kind, item_id, run_id, count(*) AS rows FROM feed_items
 GROUP BY ALL HAVING count(*) > 1"""
 

@@ -56,7 +56,7 @@ def item_topic(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# DuckDB reference SQL over the raw tables.
+# DuckDB SQL stating the expected result over the raw tables.
 
 CURRENT_ITEM_VERSIONS_SQL = f"""WITH {CURRENT_ITEMS_CTE}
 SELECT kind, item_id, run_id, page_no, page_key, fetched_at, title, authors, url, image_url, news_site,

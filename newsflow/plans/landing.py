@@ -160,7 +160,7 @@ def publication_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10
     )
 
 
-# DuckDB reference SQL over the raw tables.
+# DuckDB SQL stating the expected result over the raw tables.
 _PAGES = """pages AS (
   SELECT run_id, endpoint, page_no, max(CASE WHEN status = 200 THEN 1 ELSE 0 END) AS fetched,
          sum(CASE WHEN status = 429 THEN 1 ELSE 0 END) AS limited, count(*) AS requests,

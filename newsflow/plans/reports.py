@@ -69,7 +69,7 @@ def report_source_ranking(spark: SparkSession, root: str) -> DataFrame:
     return _ranking(spark, root, "report")
 
 
-# DuckDB reference SQL over the raw tables, one per report.
+# DuckDB SQL stating the expected result over the raw tables, one per report.
 def _trend_sql(kind: str) -> str:
     return f"""WITH {FACTS_CTES}
 SELECT CAST(date_trunc('month', published_at) AS TIMESTAMP) AS month, t.name AS topic, count(*) AS total

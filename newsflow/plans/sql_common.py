@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL that tests compare jobs against.
+"""Shared pieces of the DuckDB SQL stating the expected result that tests compare jobs against.
 
 DuckDB has no NFKD normalization. Its accent stripping plus deleting non-ASCII
 characters equals the fold for accented letters; the compatibility characters

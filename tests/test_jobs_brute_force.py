@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python computations."""
+"""Jobs without expected-result SQL, checked against plain-Python computations."""
 
 from __future__ import annotations
 
