@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions import text as tx
-from newsflow.functions.time import day_start, iso_weekday, month_start
+from newsflow.functions.time import iso_weekday, month_start
 from newsflow.operators.star import small_side
 
 ITEM_KEY = ("kind", "item_id")

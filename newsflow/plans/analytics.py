@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.operators import analytics as an
 from newsflow.operators import enrich as en
-from newsflow.operators.versions import latest_versions
 from newsflow.plans.inputs import Inputs
 from newsflow.plans.sql_common import CURRENT_ITEMS_CTE, FACT_KEYWORDS_CTE, FACTS_CTES, fold_sql
 from newsflow.session import scratch_dir

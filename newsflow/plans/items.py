@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.functions import text as tx
 from newsflow.operators import enrich as en
 from newsflow.plans.inputs import Inputs
 from newsflow.plans.sql_common import CURRENT_ITEMS_CTE, TOPIC_CASE, TOPIC_NAMES_CTE, fold_sql
