@@ -43,7 +43,7 @@ def item_versions(spark: SparkSession, landing: str, schema: T.StructType, state
         T.StructField("kind", T.StringType()), T.StructField("item_id", T.LongType()),
         T.StructField("updated_at", T.TimestampNTZType()), T.StructField("first_run_id", T.LongType()),
         T.StructField("first_fetched_at", T.TimestampNTZType()),
-    ]))
+    ]), compact_every=16)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions = batch.groupBy(*KEY, "updated_at").agg(
@@ -76,7 +76,7 @@ def topic_windows(spark: SparkSession, landing: str, schema: T.StructType, state
         T.StructField("item_id", T.LongType()), T.StructField("window_start", T.TimestampNTZType()),
         T.StructField("topic_id", T.IntegerType()), T.StructField("items", T.LongType()),
         T.StructField("max_published", T.TimestampNTZType()),
-    ]))
+    ]), compact_every=16)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = rows.read(before=batch_id)
@@ -109,37 +109,37 @@ def fact_loads(spark: SparkSession, landing: str, schema: T.StructType, state: s
     """Facts loaded run by run: an item is taken from the first run that lands it
     (its latest version in that run) and never changed by later runs.
 
-    Each batch writes, in one write, its facts (partitioned by kind, so the
-    kind folders are the fact_article, fact_blog and fact_report tables) and
-    the items it landed, which later batches skip. The choice within a batch
-    takes each item's earliest run first, so it holds however many runs a
-    batch carries.
+    Each batch writes its facts of all three kinds (the ``kind`` column tells
+    fact_article, fact_blog and fact_report rows apart) and the items it
+    landed, which later batches skip. The choice within a batch takes each item's
+    earliest run first, so it holds however many runs a batch carries.
     """
-    out = BatchTable(spark, f"{state}/facts", T.StructType([
-        T.StructField("part", T.StringType()), T.StructField("kind", T.StringType()),
-        T.StructField("item_id", T.LongType()), T.StructField("source_id", T.IntegerType()),
-        T.StructField("topic_id", T.IntegerType()), T.StructField("published_at", T.TimestampNTZType()),
-        T.StructField("title", T.StringType()), T.StructField("url", T.StringType()),
-        T.StructField("updated_at", T.TimestampNTZType()), T.StructField("key_words", T.StringType()),
-        T.StructField("entities", T.StringType()),
-    ]), partition_by=("part", "kind"))
+    facts_out = BatchTable(spark, f"{state}/facts", T.StructType([
+        T.StructField("kind", T.StringType()), T.StructField("item_id", T.LongType()),
+        T.StructField("source_id", T.IntegerType()), T.StructField("topic_id", T.IntegerType()),
+        T.StructField("published_at", T.TimestampNTZType()), T.StructField("title", T.StringType()),
+        T.StructField("url", T.StringType()), T.StructField("updated_at", T.TimestampNTZType()),
+        T.StructField("key_words", T.StringType()), T.StructField("entities", T.StringType()),
+    ]))
+    seen_items = BatchTable(spark, f"{state}/seen_items", T.StructType([
+        T.StructField("kind", T.StringType()), T.StructField("item_id", T.LongType()),
+    ]), compact_every=16)
     enrich = en.Enricher(stop_words, gazetteer)
     # The lookup is small and used by every batch: compute it once.
     side = star.prepare_lookup(site_lookup.cache())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = out.read(before=batch_id).where(F.col("part") == "seen").select(*KEY)
+        seen = seen_items.read(before=batch_id).select(*KEY)
         chosen = top_per_key(
             batch, KEY,
             [F.col("run_id").asc(), F.col("updated_at").desc_nulls_last(), F.col("fetched_at").desc(),
              F.col("page_no").desc()],
         ).join(seen, list(KEY), "left_anti")
-        facts = star.to_fact(enrich(star.lookup_source(chosen, side, prepared=True)))
-        landed = batch.select(*KEY).distinct().select(F.lit("seen").alias("part"), *KEY)
-        out.write(facts.withColumn("part", F.lit("fact")).unionByName(landed, allowMissingColumns=True), batch_id)
+        facts_out.write(star.to_fact(enrich(star.lookup_source(chosen, side, prepared=True))), batch_id)
+        seen_items.write(batch.select(*KEY).distinct(), batch_id)
 
     run_to_end(landing_stream(spark, landing, schema), handle, checkpoint)
-    return out.read().where(F.col("part") == "fact").select("kind", "item_id", *star.FACT_COLUMNS)
+    return facts_out.read().select("kind", "item_id", *star.FACT_COLUMNS)
 
 
 def site_dimension(spark: SparkSession, snapshots: str, schema: T.StructType, state: str, checkpoint: str,
@@ -149,7 +149,7 @@ def site_dimension(spark: SparkSession, snapshots: str, schema: T.StructType, st
     code-point order."""
     added = BatchTable(spark, f"{state}/added", T.StructType([
         T.StructField("source_id", T.IntegerType()), T.StructField("name", T.StringType()),
-    ]))
+    ]), compact_every=16)
     base = dim.select("source_id", "name")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
