@@ -109,36 +109,40 @@ def near_duplicate_pairs(members: DataFrame, set_pairs: DataFrame) -> DataFrame:
     return across.unionByName(same)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of an undirected edge list (src, dst),
     the component being its smallest node id.
 
-    Min-label propagation: each round every node takes the smallest label among
-    itself and its neighbours, until no label changes. Rounds grow with the
-    graph's diameter; lineage is cut with checkpoints in the session's
-    checkpoint directory.
+    Alternates two steps until the edges stay as they are: every node's larger
+    neighbours are hung onto its smallest one, then its smaller neighbours are.
+    Both keep the components and turn each into a star around its smallest
+    node; chains shrink by a factor each time, so their length hardly matters.
     """
     checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    for rnd in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
+    edges = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    # Each edge once, from its larger node to its smaller.
+    links = edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    ).distinct()
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        nearest = both.groupBy("src").agg(F.min("dst").alias("_min")).select("src", F.least("src", "_min").alias("_min"))
+        links = both.where("dst > src").join(nearest, "src").select(F.col("dst").alias("src"), F.col("_min").alias("dst"))
+        nearest = links.groupBy("src").agg(F.min("dst").alias("_min"))
+        links = (
+            links.join(nearest, "src").where("dst <> _min").select(F.col("dst").alias("src"), F.col("_min").alias("dst"))
+            .unionByName(nearest.withColumnRenamed("_min", "dst")).distinct().checkpoint()
         )
-        new = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        if (rnd + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
+        before, state = state, links.agg(
+            F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
+        ).first()
+        if state == before:
             break
-    return labels.withColumnRenamed("label", "component")
+    return nodes.join(links.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component")
+    )
 
 
 def story_groups(members: DataFrame, set_pairs: DataFrame) -> DataFrame:

@@ -73,6 +73,12 @@ def test_components_do_not_depend_on_edge_order(spark):
     assert ca == cb == {1: 1, 2: 1, 3: 1, 7: 1, 4: 4, 5: 4, 6: 6}
 
 
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(400).selectExpr("id AS src", "id + 1 AS dst")
+    got = sim.connected_components(chain).collect()
+    assert len(got) == 401 and {r.component for r in got} == {0}
+
+
 def test_minhash_pairs_are_exact_and_recall_high(spark):
     rng = random.Random(11)
     vocab = [f"w{i}" for i in range(60)]
