@@ -71,6 +71,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "text_key": batch["text_key"],
                 "n_shingles": np.concatenate([*sizes, np.zeros(0, np.int64)]),
                 "set_key": np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64),
                 "token": pa.ListArray.from_arrays(offsets, values.view(np.int64)),
@@ -80,10 +81,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_key) of each document, and in ``token``/``n`` the
+    """(doc_id, text_key, n_shingles, set_key) of each document, and in ``token``/``n`` the
     tokens that many sets of one batch share, on the batch's first row."""
-    return docs.select("doc_id", "text").mapInArrow(
-        _describe, "doc_id long, n_shingles long, set_key long, token array<long>, n array<long>"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        _describe, "doc_id long, text_key long, n_shingles long, set_key long, token array<long>, n array<long>"
     )
 
 
@@ -104,7 +105,8 @@ def _dealt(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[n
     order = np.argsort(part.astype(np.uint32), kind="stable")
     numbers, starts = np.unique(part[order], return_index=True)
     columns = [c[order] for c in columns]
-    for number, start, end in zip(numbers.tolist(), starts, [*starts[1:], len(part)], strict=True):
+    ends = np.append(starts, len(part))[1:]
+    for number, start, end in zip(numbers.tolist(), starts, ends, strict=True):
         yield number, [c[start:end] for c in columns]
 
 
@@ -319,6 +321,18 @@ def set_links(sets: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [*links, compared]).distinct()
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, n_shingles, group) of every row; null for texts without words."""
+    sets = stored(shingle_sets(docs), "shingle-sets")
+    candidates = stored(linkable_sets(docs, sets), "linkable-sets")
+    links = set_links(candidates).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    groups = connected_components(links).select(F.col("node").alias("set_key"), "component")
+    return sets.select("doc_id", "text_key", "n_shingles", "set_key").join(groups, "set_key", "left").select(
+        "doc_id", "text_key", "n_shingles",
+        F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("group"),
+    )
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text, ...).
 
@@ -329,20 +343,27 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     have an empty set and only themselves; so do they when they repeat. Rows with a
     null doc_id are grouped like others and never name a group.
     """
-    sets = stored(shingle_sets(docs), "shingle-sets")
-    candidates = stored(linkable_sets(docs, sets), "linkable-sets")
-    links = set_links(candidates).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    groups = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("_group"))
-    placed = (
-        sets.where("n_shingles > 0").select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
-        .withColumn("_group", F.coalesce("_group", "set_key"))
-    )
-    names = placed.groupBy("_group").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(names, "_group").select("doc_id", "n_shingles", "component_id").unionByName(
-        sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    placed = _grouped(docs)
+    names = placed.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return placed.join(names, "group", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group, that of the smallest doc_id (null
+    last). All different texts without words stay; of rows that repeat both doc_id
+    and text, one does. All columns pass through."""
+    placed = _grouped(docs)
+    ids = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    chosen = placed.where("group IS NOT NULL").groupBy("group").agg(F.min(ids).alias("_kept")).select("_kept._id", "_kept._key")
+    blank = placed.where("group IS NULL").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    kept = chosen.unionByName(blank)
+    same = keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_text"] == kept["_key"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return similar_groups(documents(spark, sf_dir))

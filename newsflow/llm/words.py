@@ -78,6 +78,11 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers:
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each run of bytes."""
+    return run_hashes(_BYTE_VALUES[data], starts, ends, _BYTE_POWERS)
+
+
 def distinct_in_runs(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorts each run ``values[first[i]:first[i+1]]`` and drops its repeats."""
     values = values.copy()
@@ -136,7 +141,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray, table: np.ndarray = SPACED
     after[inner[inner > 0] - 1] = False
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
-    hashes = run_hashes(_BYTE_VALUES[data], starts, ends, _BYTE_POWERS)
+    hashes = byte_hashes(data, starts, ends)
     return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds), hashes)
 
 

@@ -70,3 +70,13 @@ def test_repeated_rows_and_null_ids(spark):
     text = "a b c d e f g"
     found = jaccard.similar_groups(spark.createDataFrame([(5, text, 0, ""), (5, text, 0, ""), (None, text, 0, "")], SCHEMA))
     assert sorted(map(tuple, found.collect()), key=str) == [(5, 3, 5), (5, 3, 5), (None, 3, 5)]
+
+
+def test_one_of_each_group_stays(spark):
+    text = "a b c d e f g"
+    rows = [(9, text, 0, "x"), (5, text.upper(), 0, "y"), (5, text.upper(), 0, "y"), (6, "", 0, ""), (7, None, 0, None),
+            (None, "other words", 0, ""), (None, "more words", 0, "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = jaccard.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({*rows} - {rows[0]}, key=str)
