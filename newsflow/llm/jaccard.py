@@ -5,20 +5,19 @@ Documents with equal shingle sets count as one set from the start. Tokens
 sets share a token near the start of both; a set whose rare part is held by no
 other set has no partner and leaves early.
 
-The sets that share such a token form an index list. Most answers in a list come
-from one leader: every set of the list is compared with it, and what a linked set
-and the leader have in common bounds what the linked set can have in common with
-any third one. Only where that bound leaves a link possible is the third set
-compared as well. What a few leaders leave over is joined within position blocks:
-a token's place in a set limits how large a partner can be, so the join visits
-only the list's blocks of such sizes. No list is ever expanded into all its pairs
-first, and links end up as groups, not as pairs of copies.
+The sets that share such a token form an index list. Each list has a few leaders, and
+all its sets are compared with them, which mostly settles the groups. Between a
+leader's group and the list's other sets, answers then follow from the leader's: what
+a set has in common with the leader bounds what it can have in common with any third
+one, and only where that leaves a link possible are the two compared. Sets outside
+that group are joined within position blocks: a token's place in a set limits how
+large a partner can be, so the join visits only the list's blocks of such sizes. No
+list is expanded into all its pairs, and links end up as groups, not as pairs of copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +36,8 @@ LINK_PERCENT = 75
 COMMON_SHARE = 1e-5
 # Tokens that one task counts at a time.
 TOKENS_PER_TASK = 2_000_000
-# Leaders that each index list gets before what is left of it is joined by blocks.
-LEADERS = 2
+# Each turns the order of set keys another way, so its smallest set is another leader.
+_MASKS = [0, *np.random.default_rng(7).integers(0, 2**62, size=15).tolist()]
 
 _COMMON = np.int32(2**31 - 1)  # frequency that stands for a common token's
 
@@ -245,41 +244,47 @@ def _least(n):
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """pairs (a, b) of set keys with n_a, n_b and the number of tokens in common."""
+    """pairs (a, b, first) of set keys with n_a, n_b and the number of tokens in common."""
     side = lambda x: sets.select(F.col("set_key").alias(x), F.col("n").alias(f"n_{x}"), F.col("tokens").alias(f"t_{x}"))
     return (
         pairs.join(side("a"), "a").join(side("b"), "b")
-        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("t_a", "t_b")).cast("long").alias("overlap"))
+        .select("a", "b", "first", "n_a", "n_b", F.size(F.array_intersect("t_a", "t_b")).cast("long").alias("overlap"))
     )
 
 
-def _leader_round(lists: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Compares each list's sets with its leader.
+def _leaders(lists: DataFrame) -> DataFrame:
+    """(token, leaders): sets of each list that all others are compared with, one more
+    each time the list's length doubles. Lists that share many sets choose the same."""
+    least = [(F.min(F.col("set_key").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m))) for m in _MASKS]
+    many = F.least(F.floor(F.log2(F.count("*"))), F.lit(len(_MASKS))).cast("int")
+    return lists.groupBy("token").agg(many.alias("many"), F.array(*least).alias("leaders")).where("many > 0").select(
+        "token", F.slice("leaders", F.lit(1), F.col("many")).alias("leaders")
+    )
 
-    Returns the links (a, b) found, the pairs (a, b) that the leader's answers leave
-    open between sets linked with it and others, and the lists without the linked sets.
-    """
-    leaders = lists.groupBy("token").agg(F.min("set_key").alias("a"), F.count("*").alias("held")).where("held > 1")
-    led = lists.join(leaders.drop("held"), "token")
-    pairs = led.where("set_key <> a").select("a", F.col("set_key").alias("b")).distinct()
-    known = stored(_overlaps(pairs, sets), "leader-overlaps")
+
+def _open_pairs(known: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) that the first leaders' answers leave open between their own groups
+    and other sets compared with them."""
+    member = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}"))
     # What a set holds beyond the leader is all that it can share with a third set beyond the leader's share.
-    answers = known.select(
-        "a", F.col("b").alias("set_key"), "overlap", (F.col("n_b") - F.col("overlap")).alias("beyond"),
-        _linked(F.col("overlap"), F.col("n_a"), F.col("n_b")).alias("linked"),
+    answers = (
+        known.where("first").join(member("a"), "a", "left").join(member("b"), "b", "left")
+        .select(
+            "a", "b", "overlap", F.col("n_b").alias("n"), (F.col("n_b") - F.col("overlap")).alias("beyond"),
+            (F.coalesce("group_a", "a") == F.coalesce("group_b", "b")).alias("inside"),
+        )
     )
-    answered = stored(led.where("set_key <> a").join(answers, ["a", "set_key"]), "leader-answers")
-    inside, outside = answered.where("linked"), answered.where("not linked")
-    widest = inside.groupBy("token").agg(F.max("beyond").alias("widest"))
-    near = outside.join(widest, "token").where(F.col("overlap") + F.col("widest") >= _least(F.col("n")))
+    inside, outside = answers.where("inside"), answers.where("NOT inside")
+    widest = inside.groupBy("a").agg(F.max("beyond").alias("widest"))
+    near = outside.join(widest, "a").where(F.col("overlap") + F.col("widest") >= _least(F.col("n")))
     x, y = near.alias("x"), inside.alias("y")
     larger = F.greatest("x.n", "y.n")
-    open_pairs = x.join(y, F.col("x.token") == F.col("y.token")).where(
-        (F.col("x.overlap") + F.col("y.beyond") >= _least(larger))
-        & (F.col("y.overlap") + F.col("x.beyond") >= _least(larger))
-    ).select(F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b"))
-    links = known.where(_linked(F.col("overlap"), F.col("n_a"), F.col("n_b"))).select("a", "b")
-    return links, open_pairs, outside.select(*lists.columns)
+    possible = (F.col("x.overlap") + F.col("y.beyond") >= _least(larger)) & (
+        F.col("y.overlap") + F.col("x.beyond") >= _least(larger)
+    )
+    return x.join(y, (F.col("x.a") == F.col("y.a")) & possible).select(
+        F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")
+    )
 
 
 def _block(n):
@@ -288,19 +293,22 @@ def _block(n):
 
 
 def _block_pairs(lists: DataFrame) -> DataFrame:
-    """Pairs (a, b) within a list whose sizes and positions allow a link. With ``left``
+    """Pairs (a, b) of different groups within a list whose sizes and positions allow a
+    link. With ``left``
     tokens of a set from here on, its larger partner has at most
     left * (100 + p) / p - n tokens, p being the least percentage."""
     left = F.col("n") - F.col("place")
     most = F.floor(left * F.lit(100 + LINK_PERCENT) / F.lit(LINK_PERCENT)) - F.col("n")
     small = lists.where(most >= F.col("n")).select(
-        "token", F.col("set_key").alias("x"), F.col("n").alias("n_x"), most.alias("most"),
+        "token", F.col("set_key").alias("x"), F.col("n").alias("n_x"), F.col("group").alias("g_x"), most.alias("most"),
         F.explode(F.sequence(_block(F.col("n")), _block(most))).alias("block"),
     )
-    large = lists.select("token", F.col("set_key").alias("y"), F.col("n").alias("n_y"), _block(F.col("n")).alias("block"))
+    large = lists.select(
+        "token", F.col("set_key").alias("y"), F.col("n").alias("n_y"), F.col("group").alias("g_y"), _block(F.col("n")).alias("block")
+    )
     ordered = (F.col("n_x") < F.col("n_y")) | ((F.col("n_x") == F.col("n_y")) & (F.col("x") < F.col("y")))
     return (
-        small.join(large, ["token", "block"]).where(ordered & (F.col("n_y") <= F.col("most")))
+        small.join(large, ["token", "block"]).where(ordered & (F.col("n_y") <= F.col("most")) & (F.col("g_x") != F.col("g_y")))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     )
 
@@ -311,14 +319,23 @@ def set_links(sets: DataFrame) -> DataFrame:
     lists = sets.select(
         "set_key", "n", "alone", F.posexplode(F.slice("tokens", F.lit(1), prefix)).alias("i", "token")
     ).select("token", "set_key", "n", (F.col("alone") + F.col("i")).alias("place"))
-    links, pairs = [], []
-    for _ in range(LEADERS):
-        found, left_open, lists = _leader_round(lists, sets)
-        links.append(found)
-        pairs.append(left_open)
-    pairs = reduce(DataFrame.unionByName, [*pairs, _block_pairs(lists)]).distinct()
+    led = lists.join(_leaders(lists), "token")
+    pairs = led.select("set_key", F.posexplode("leaders").alias("i", "a")).where("set_key <> a").groupBy(
+        "a", F.col("set_key").alias("b")
+    ).agg((F.min("i") == 0).alias("first"))
+    known = stored(_overlaps(pairs, sets), "leader-overlaps")
+    links = known.where(_linked(F.col("overlap"), F.col("n_a"), F.col("n_b"))).select("a", "b")
+    groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    member = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}"))
+    # Sets that are in the group of their list's first leader meet the others by its answers.
+    left_over = (
+        led.withColumn("a", F.element_at("leaders", 1)).join(member("a"), "a", "left").join(member("set_key"), "set_key", "left")
+        .withColumn("group", F.coalesce("group_set_key", "set_key")).where(F.col("group") != F.coalesce("group_a", "a"))
+        .select(*lists.columns, "group")
+    )
+    pairs = _open_pairs(known, groups).unionByName(_block_pairs(left_over)).distinct().withColumn("first", F.lit(True))
     compared = _overlaps(pairs, sets).where(_linked(F.col("overlap"), F.col("n_a"), F.col("n_b"))).select("a", "b")
-    return reduce(DataFrame.unionByName, [*links, compared]).distinct()
+    return links.unionByName(compared).distinct()
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
