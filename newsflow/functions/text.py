@@ -73,10 +73,9 @@ def tokens(folded: Column) -> Column:
     )
 
 
-def keyword_array(folded: Column, stop_words: list[str]) -> Column:
-    """Distinct tokens that are not stop words, sorted by code point."""
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))]).cast("array<string>")
-    return F.array_sort(F.array_except(tokens(folded), stops))
+def keyword_array(folded: Column, stop_words: Column) -> Column:
+    """Distinct tokens that are not in the array ``stop_words``, sorted by code point."""
+    return F.array_sort(F.array_except(tokens(folded), stop_words))
 
 
 def join_or(values: Column, sentinel: str) -> Column:

@@ -36,18 +36,24 @@ def whole_hours_between(start: Column, end: Column) -> Column:
 
 
 def parse_iso_utc(text: Column, spark: SparkSession) -> Column:
-    """Parse ISO-8601 text to a UTC wall-clock ``timestamp_ntz``; bad text gives null.
+    """Parse ISO-8601 text to a UTC wall-clock ``timestamp_ntz``; bad text, and a time
+    without a date, give null.
 
     An explicit offset such as ``+02:00`` or ``Z`` is honoured; text without an
-    offset is taken as UTC already.
+    offset is taken as UTC already. The instant goes through its microseconds since
+    1970, so the session's zone and its clock changes do not matter.
     """
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    instant = F.try_to_timestamp(text)
+    text = F.trim(text)
+    day = text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$")
     has_offset = text.rlike(r"(?i)[t ]\d.*(z|[+-]\d\d(:?\d\d)?)$")
-    wall = instant.cast("timestamp_ntz")
-    return F.when(has_offset, F.convert_timezone(F.lit(zone), F.lit("UTC"), wall)).otherwise(wall)
+    zoned = F.when(day, F.concat(text, F.lit("T00:00:00Z"))).when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
+    micros = F.unix_micros(F.try_to_timestamp(F.when(text.rlike(r"^\d{4}-"), zoned)))
+    since = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
 
 
 def utc_iso_text(ts: Column) -> Column:
     """Format a UTC wall-clock ``timestamp_ntz`` as ISO-8601 text with a ``Z``."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    plain = ts.cast("string")
+    micros = F.rpad(F.substring(plain, 21, 6), 6, "0")
+    return F.concat(F.substring(plain, 1, 10), F.lit("T"), F.substring(plain, 12, 8), F.lit("."), micros, F.lit("Z"))

@@ -9,12 +9,11 @@ the number of distinct keywords, entities or sources, never by item counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions import text as tx
 from newsflow.functions.time import iso_weekday, month_start
-from newsflow.operators.star import small_side
 
 ITEM_KEY = ("kind", "item_id")
 
@@ -36,7 +35,7 @@ def top_n(df: DataFrame, group, order, n: int, rank_col: str = "rank") -> DataFr
 
 
 def with_source_name(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    return facts.join(small_side(dim.select("source_id", F.col("name").alias("source"))), "source_id")
+    return facts.join(dim.select("source_id", F.col("name").alias("source")), "source_id")
 
 
 def with_topic_name(facts: DataFrame, topics: DataFrame) -> DataFrame:
@@ -148,23 +147,20 @@ def launch_mentions(items: DataFrame) -> DataFrame:
     )
 
 
-def tfidf_top_terms(items: DataFrame, stop_words: list[str] | DataFrame, n: int = 5) -> DataFrame:
+def tfidf_top_terms(items: DataFrame, stop_words: Column, n: int = 5) -> DataFrame:
     """Top ``n`` terms per item by tf * (ln((1 + N) / (1 + df)) + 1).
 
     Term frequencies come from one explode and a grouped count; document
-    frequencies from a grouped count per term, joined back (broadcast when the
-    vocabulary is proven small, otherwise a shuffle join with skew splitting).
+    frequencies from a grouped count per term, joined back. ``stop_words`` is an
+    array of words to leave out.
     """
-    toks = items.select(*ITEM_KEY, F.explode(tx.tokens(F.col("summary"))).alias("term"))
-    if isinstance(stop_words, DataFrame):
-        toks = toks.join(stop_words.withColumnRenamed("token", "term"), "term", "left_anti")
-    else:
-        toks = toks.where(~F.col("term").isin(list(stop_words)))
+    kept = F.filter(tx.tokens(F.col("summary")), lambda term: ~F.array_contains("_stops", term))
+    toks = items.withColumn("_stops", stop_words).select(*ITEM_KEY, F.explode(kept).alias("term"))
     tf = toks.groupBy(*ITEM_KEY, "term").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     total = items.agg(F.count(F.lit(1))).scalar()
     idf = F.log((F.lit(1.0) + total) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    scored = tf.join(small_side(df), "term").withColumn("score", F.col("tf") * idf)
+    scored = tf.join(df, "term").withColumn("score", F.col("tf") * idf)
     return top_n(scored, ITEM_KEY, [F.col("score").desc(), F.col("term").asc()], n).select(
         *ITEM_KEY, F.col("rank").cast("int"), "term", "score"
     )
@@ -180,8 +176,10 @@ def entity_source_reach(facts: DataFrame, dim: DataFrame) -> DataFrame:
 def approx_distinct_keywords(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct keywords per kind and month."""
     dated = facts.where(F.col("published_at").isNotNull()).withColumn("month", month_start(F.col("published_at")))
+    # Months whose facts have no keyword count 0.
+    months = dated.select(*ITEM_KEY, "month", F.lit(None).cast("string").alias("keyword"))
     return (
-        keyword_rows(dated, "month")
+        keyword_rows(dated, "month").unionByName(months)
         .groupBy("kind", "month")
         .agg(F.approx_count_distinct("keyword", rsd).cast("double").alias("distinct_keywords"))
     )

@@ -4,9 +4,8 @@ All steps are per-row and need no shuffle. The fold is the only Python stage
 (one Arrow-batched UDF node for title and summary together); keywords, topic
 and entities are Catalyst expressions inside whole-stage code generation.
 
-The stop-word list and the gazetteer are reference lists of fixed size. They
-are shipped inside the expressions after a bounded load; if either is larger
-than its bound, a shuffle-based path gives the same result.
+The stop-word list enters as a scalar subquery. The gazetteer is compiled into the
+expression; the caller can choose a join instead (:func:`with_entities`).
 """
 
 from __future__ import annotations
@@ -15,10 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions import text as tx
-from newsflow.sources.tables import bounded_rows, gazetteer_entries, normalized_stop_words, stop_word_list
-
-# Largest gazetteer compiled into one regular expression.
-MAX_GAZETTEER_REGEX = 50_000
+from newsflow.operators.entities_large import with_entities_large
+from newsflow.sources.tables import gazetteer_entries, stop_word_array
 
 
 def with_folded(df: DataFrame, cols=("title", "summary")) -> DataFrame:
@@ -26,50 +23,25 @@ def with_folded(df: DataFrame, cols=("title", "summary")) -> DataFrame:
     return df.withColumns({c: tx.fold(c) for c in cols})
 
 
-def with_keywords(df: DataFrame, stop_words: DataFrame, key=("kind", "item_id"),
-                  text_col: str = "summary", out: str = "key_words") -> DataFrame:
+def with_keywords(df: DataFrame, stop_words: DataFrame, text_col: str = "summary", out: str = "key_words") -> DataFrame:
     """Add ``out``: sorted distinct non-stop-word tokens of the folded ``text_col``."""
-    words = stop_word_list(stop_words)
-    if words is not None:
-        return df.withColumn(out, tx.join_or(tx.keyword_array(F.col(text_col), words), tx.NO_KEYWORDS))
-    # Beyond the bound: explode tokens, drop stop words with a shuffle join and
-    # gather each item's tokens back. Groups are one item's tokens.
-    toks = (
-        df.select(*key, F.explode(F.array_distinct(tx.tokens(F.col(text_col)))).alias("token"))
-        .join(normalized_stop_words(stop_words), "token", "left_anti")
-        .groupBy(*key)
-        .agg(F.array_sort(F.collect_list("token")).alias("_kw"))
-    )
-    return (
-        df.join(toks, list(key), "left")
-        .withColumn(out, tx.join_or(F.col("_kw"), tx.NO_KEYWORDS))
-        .drop("_kw")
-    )
-
-
-def with_keyword_array(df: DataFrame, stop_words: DataFrame, key=("kind", "item_id"),
-                       text_col: str = "summary", out: str = "kw") -> DataFrame:
+    words = tx.keyword_array(F.col(text_col), F.col("_stops"))
+    return df.withColumn("_stops", stop_word_array(stop_words)).withColumn(
+        out, tx.join_or(words, tx.NO_KEYWORDS)
+    ).drop("_stops")
+
+
+def with_keyword_array(df: DataFrame, stop_words: DataFrame, text_col: str = "summary", out: str = "kw") -> DataFrame:
     """Add ``out``: the keyword list of the folded ``text_col`` as a sorted array."""
-    words = stop_word_list(stop_words)
-    if words is not None:
-        return df.withColumn(out, tx.keyword_array(F.col(text_col), words))
-    toks = (
-        df.select(*key, F.explode(F.array_distinct(tx.tokens(F.col(text_col)))).alias("token"))
-        .join(normalized_stop_words(stop_words), "token", "left_anti")
-        .groupBy(*key)
-        .agg(F.array_sort(F.collect_list("token")).alias(out))
-    )
-    return df.join(toks, list(key), "left").withColumn(
-        out, F.coalesce(F.col(out), F.array().cast("array<string>"))
-    )
+    return df.withColumn("_stops", stop_word_array(stop_words)).withColumn(
+        out, tx.keyword_array(F.col(text_col), F.col("_stops"))
+    ).drop("_stops")
 
 
 def entity_matcher(gazetteer: DataFrame):
-    """A function Column -> Column giving the entity list of a folded text, or None
-    if the gazetteer is too large to compile into one expression."""
-    rows = bounded_rows(gazetteer_entries(gazetteer), MAX_GAZETTEER_REGEX, "gazetteer")
-    if rows is None:
-        return None
+    """A function Column -> Column giving the entity list of a folded text, with the
+    whole gazetteer compiled into one expression."""
+    rows = gazetteer_entries(gazetteer).orderBy("name").collect()
     regex = tx.gazetteer_regex([r.name for r in rows])
     labels = F.create_map(*[
         x
@@ -88,14 +60,15 @@ def entity_matcher(gazetteer: DataFrame):
 
 
 def with_entities(df: DataFrame, gazetteer: DataFrame, text_col: str = "summary",
-                  out: str = "entities") -> DataFrame:
-    """Add ``out``: gazetteer people, organizations and places in text order."""
-    matcher = entity_matcher(gazetteer)
-    if matcher is None:
-        from newsflow.operators.entities_large import with_entities_large
+                  out: str = "entities", method: str = "expression") -> DataFrame:
+    """Add ``out``: gazetteer people, organizations and places in text order.
 
+    ``method="expression"`` ships the gazetteer inside the plan and needs no
+    shuffle; ``method="join"`` joins with it and suits gazetteers of any size.
+    """
+    if method == "join":
         return with_entities_large(df, gazetteer, text_col, out)
-    return df.withColumn(out, matcher(F.col(text_col)))
+    return df.withColumn(out, entity_matcher(gazetteer)(F.col(text_col)))
 
 
 def with_topic(df: DataFrame, text_col: str = "summary", out: str = "topic_id") -> DataFrame:
@@ -120,22 +93,14 @@ def enrich(items: DataFrame, stop_words: DataFrame, gazetteer: DataFrame, need=E
 
 
 class Enricher:
-    """:func:`enrich` with the reference lists loaded once, for repeated use
-    (for example once per micro-batch)."""
+    """:func:`enrich` with the gazetteer loaded once, for repeated use (for example
+    once per micro-batch)."""
 
     def __init__(self, stop_words: DataFrame, gazetteer: DataFrame):
         self.stop_words = stop_words
-        self.gazetteer = gazetteer
-        self.words = stop_word_list(stop_words)
         self.matcher = entity_matcher(gazetteer)
 
     def __call__(self, items: DataFrame) -> DataFrame:
-        out = with_folded(items)
-        if self.words is not None:
-            out = out.withColumn("key_words", tx.join_or(tx.keyword_array(F.col("summary"), self.words),
-                                                         tx.NO_KEYWORDS))
-        else:
-            out = with_keywords(out, self.stop_words)
-        out = out.withColumn("entities", self.matcher(F.col("summary"))) if self.matcher is not None \
-            else with_entities(out, self.gazetteer)
+        out = with_keywords(with_folded(items), self.stop_words)
+        out = out.withColumn("entities", self.matcher(F.col("summary")))
         return with_topic(out)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.time import month_start
-from newsflow.operators.star import small_side
 
 
 def _with_topic_name(facts: DataFrame, topics: DataFrame) -> DataFrame:
@@ -19,7 +18,7 @@ def _with_topic_name(facts: DataFrame, topics: DataFrame) -> DataFrame:
 
 
 def _with_source_name(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    return facts.join(small_side(dim.select("source_id", F.col("name").alias("source"))), "source_id")
+    return facts.join(dim.select("source_id", F.col("name").alias("source")), "source_id")
 
 
 def topic_trend(facts: DataFrame, topics: DataFrame) -> DataFrame:

@@ -7,11 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions import text as tx
-from newsflow.sources.tables import bounded_rows
 
 KINDS = ("article", "blog", "report")
-# Largest dimension shipped whole to every task in a key lookup.
-MAX_BROADCAST_DIM_ROWS = 2_000_000
 
 FACT_COLUMNS = ("source_id", "topic_id", "published_at", "title", "url", "updated_at", "key_words", "entities")
 
@@ -59,24 +56,9 @@ def dim_lookup(dim: DataFrame, key: str = "source_id") -> DataFrame:
     return dim.where(F.col("name").isNotNull()).groupBy("name").agg(F.min(key).alias(key))
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_DIM_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if a bounded count proves it small; otherwise
-    unchanged, leaving the join to a shuffle."""
-    if bounded_rows(df.select(F.lit(1).alias("_one")), max_rows, "dimension") is None:
-        return df
-    return F.broadcast(df)
-
-
-def prepare_lookup(lookup: DataFrame) -> DataFrame:
-    """The (news_site, source_id) side of the key lookup, marked for broadcast when
-    proven small; prepare once to reuse across many lookups."""
-    return small_side(lookup.withColumnRenamed("name", "news_site"))
-
-
-def lookup_source(items: DataFrame, lookup: DataFrame, prepared: bool = False) -> DataFrame:
+def lookup_source(items: DataFrame, lookup: DataFrame) -> DataFrame:
     """Inner join on the exact site name; null and unknown sites drop out."""
-    side = lookup if prepared else prepare_lookup(lookup)
-    return items.join(side, "news_site", "inner")
+    return items.join(lookup.withColumnRenamed("name", "news_site"), "news_site", "inner")
 
 
 def to_fact(enriched: DataFrame, kind: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from newsflow.operators import enrich as en
 from newsflow.plans.inputs import Inputs
 from newsflow.plans.sql_common import CURRENT_ITEMS_CTE, FACT_KEYWORDS_CTE, FACTS_CTES, fold_sql
 from newsflow.session import scratch_dir
-from newsflow.sources.tables import normalized_stop_words, stop_word_list
+from newsflow.sources.tables import stop_word_array
 
 ORDER = ("kind", "item_id", "updated_at", "fetched_at", "run_id", "page_no")
 
@@ -61,10 +61,7 @@ def launch_mentions(spark: SparkSession, root: str) -> DataFrame:
 def tfidf_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """The five highest TF-IDF terms of each current item's summary."""
     inp = Inputs(spark, root)
-    words = stop_word_list(inp.table("stop_words"))
-    if words is None:
-        words = normalized_stop_words(inp.table("stop_words"))
-    return an.tfidf_top_terms(_folded_current(inp), words)
+    return an.tfidf_top_terms(_folded_current(inp), stop_word_array(inp.table("stop_words")))
 
 
 def entity_source_reach(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.operators import checks as ck
-from newsflow.operators.star import small_side
 from newsflow.plans.inputs import Inputs
 from newsflow.plans.sql_common import CURRENT_ITEMS_CTE, DIM_NAMES_CTE
 from newsflow.session import scratch_dir
@@ -54,11 +53,11 @@ def site_name_variants(spark: SparkSession, root: str) -> DataFrame:
     dim = inp.site_dim.where(F.col("name").isNotNull()).select("name").distinct()
     cur = inp.current(columns=("kind", "item_id", "updated_at", "fetched_at", "run_id", "page_no", "news_site"))
     counts = cur.where(F.col("news_site").isNotNull()).groupBy("news_site").agg(F.count(F.lit(1)).alias("items"))
-    unmatched = counts.join(small_side(dim.withColumnRenamed("name", "news_site")), "news_site", "left_anti")
+    unmatched = counts.join(dim.withColumnRenamed("name", "news_site"), "news_site", "left_anti")
     canon = dim.groupBy(_normal_form(F.col("name")).alias("_norm")).agg(F.min("name").alias("canonical"))
     return (
         unmatched.withColumn("_norm", _normal_form(F.col("news_site")))
-        .join(small_side(canon), "_norm")
+        .join(canon, "_norm")
         .select("news_site", "canonical", "items")
     )
 

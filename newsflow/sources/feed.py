@@ -210,7 +210,7 @@ def land_info(spark: SparkSession, url: str, folder: str, run_id: int, transport
     """Fetch the info document once and land it as one raw file for the run."""
     doc = read_info(transport or HttpTransport(), url, sleep)
     df = spark.createDataFrame([(run_id, json.dumps(doc, indent=4, ensure_ascii=False))], "run_id bigint, body string")
-    df.coalesce(1).write.mode("overwrite").partitionBy("run_id").text(folder)
+    df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").text(folder)
     return spark.read.text(folder, wholetext=True).select(
         F.col("run_id").cast("bigint"), F.length("value").alias("bytes"),
         F.get_json_object("value", "$.version").alias("version"),

@@ -85,11 +85,12 @@ def page_bodies(items: DataFrame, page_key=("kind", "run_id", "page_no"), id_col
 
 def write_pages(bodies: DataFrame, folder: str, page_key=("kind", "run_id", "page_no")) -> None:
     """Write each page body as its own text file under ``kind=/run_id=/page_no=``
-    folders, so no page can overwrite another."""
+    folders, so no page can overwrite another. Landing a page again replaces that page alone."""
     (
         bodies.select(*page_key, "body")
         .repartition(*page_key)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*page_key)
         .text(folder)
     )

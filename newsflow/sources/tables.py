@@ -1,8 +1,8 @@
-"""Reading the raw-zone and reference tables, and bounded loads of small lists."""
+"""Reading the raw-zone and reference tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Raw-zone tables: landed feed rows, raw page files, the landing request log
@@ -24,36 +24,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-class SizeBoundExceeded(ValueError):
-    """A list meant to be shipped to every task is larger than its bound."""
-
-
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list | None:
-    """Collect ``df`` if it has at most ``max_rows`` rows, else return None.
-
-    Only one more row than the bound is ever fetched, so the check itself is
-    bounded. Callers take a distributed path when None comes back.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return rows
-
-
-def stop_word_list(stop_words: DataFrame, max_rows: int = 200_000) -> list[str] | None:
-    """Stop words trimmed and lower-cased, repeats dropped; None above the bound."""
-    norm = stop_words.select(
-        F.lower(F.regexp_replace("word", r"^\s+|\s+$", "")).alias("word")
-    ).where(F.col("word").isNotNull()).distinct()
-    rows = bounded_rows(norm, max_rows, "stop words")
-    return None if rows is None else sorted(r.word for r in rows)
-
-
-def normalized_stop_words(stop_words: DataFrame) -> DataFrame:
-    """Distributed form of :func:`stop_word_list`: one row per normalized word."""
-    return stop_words.select(
-        F.lower(F.regexp_replace("word", r"^\s+|\s+$", "")).alias("token")
-    ).where(F.col("token").isNotNull()).distinct()
+def stop_word_array(stop_words: DataFrame) -> Column:
+    """All stop words, trimmed and lower-cased, as one array: a scalar subquery."""
+    word = F.lower(F.regexp_replace("word", r"^\s+|\s+$", ""))
+    return stop_words.agg(F.array_sort(F.collect_set(word))).scalar()
 
 
 def gazetteer_entries(gazetteer: DataFrame) -> DataFrame:

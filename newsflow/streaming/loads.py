@@ -126,7 +126,7 @@ def fact_loads(spark: SparkSession, landing: str, schema: T.StructType, state: s
     ]), compact_every=16)
     enrich = en.Enricher(stop_words, gazetteer)
     # The lookup is small and used by every batch: compute it once.
-    side = star.prepare_lookup(site_lookup.cache())
+    side = site_lookup.cache()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = seen_items.read(before=batch_id).select(*KEY)
@@ -135,7 +135,7 @@ def fact_loads(spark: SparkSession, landing: str, schema: T.StructType, state: s
             [F.col("run_id").asc(), F.col("updated_at").desc_nulls_last(), F.col("fetched_at").desc(),
              F.col("page_no").desc()],
         ).join(seen, list(KEY), "left_anti")
-        facts_out.write(star.to_fact(enrich(star.lookup_source(chosen, side, prepared=True))), batch_id)
+        facts_out.write(star.to_fact(enrich(star.lookup_source(chosen, side))), batch_id)
         seen_items.write(batch.select(*KEY).distinct(), batch_id)
 
     run_to_end(landing_stream(spark, landing, schema), handle, checkpoint)

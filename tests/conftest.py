@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import sys
 from pathlib import Path
 
@@ -10,12 +9,9 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from newsflow.session import local_session
-
+from folders import data_dir
 
-def data_dir(scale: str) -> str:
-    """Folder of the raw tables at one scale (sf0.001, sf0.01, sf0.1)."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+from newsflow.session import local_session
 
 
 @pytest.fixture(scope="session")

@@ -78,14 +78,6 @@ def test_keywords_golden(spark, stop_words):
     assert got == {i: k for i, (_, k) in enumerate(KEYWORD_CASES)}
 
 
-def test_keywords_distributed_path_matches(spark, stop_words, monkeypatch):
-    df = spark.createDataFrame([(i, "article", s) for i, (s, _) in enumerate(KEYWORD_CASES)],
-                               "item_id long, kind string, summary string")
-    monkeypatch.setattr(en, "stop_word_list", lambda sw, max_rows=0: None)
-    got = {r.item_id: r.key_words for r in en.with_keywords(df, stop_words).collect()}
-    assert got == {i: k for i, (_, k) in enumerate(KEYWORD_CASES)}
-
-
 TOPIC_CASES = [
     (None, 8), ("", 8), ("Rocket funding, rocket FUEL!", 1), ("GPS III update", 2), ("She said hello", 3),
     ("Carbon emissions fell", 1), ("A flaw was found", 7), ("Black hole imaged", 4), ("Black-hole imaged", 8),
