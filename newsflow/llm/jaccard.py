@@ -9,7 +9,8 @@ The sets that share such a token form an index list. Each list has a few leaders
 all its sets are compared with them, which mostly settles the groups. Between a
 leader's group and the list's other sets, answers then follow from the leader's: what
 a set has in common with the leader bounds what it can have in common with any third
-one, and only where that leaves a link possible are the two compared. Sets outside
+one. Sets for which that leaves a link possible are compared with the group, block by
+block, until the first link. Sets outside
 that group are joined within position blocks: a token's place in a set limits how
 large a partner can be, so the join visits only the list's blocks of such sizes. No
 list is expanded into all its pairs, and links end up as groups, not as pairs of copies.
@@ -36,6 +37,8 @@ LINK_PERCENT = 75
 COMMON_SHARE = 1e-5
 # Tokens that one task counts at a time.
 TOKENS_PER_TASK = 2_000_000
+# Sets of each side that one task compares with each other at a time.
+SETS_PER_BLOCK = 1_000
 # Each turns the order of set keys another way, so its smallest set is another leader.
 _MASKS = [0, *np.random.default_rng(7).integers(0, 2**62, size=15).tolist()]
 
@@ -262,28 +265,68 @@ def _leaders(lists: DataFrame) -> DataFrame:
     )
 
 
-def _open_pairs(known: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) that the first leaders' answers leave open between their own groups
-    and other sets compared with them."""
+def _first_links(table: pa.Table) -> pa.Table:
+    """One link from each outside set of the table to any inside one, if there is one.
+    The inside sets are one group already, so more would not change the groups."""
+    table = table.combine_chunks()
+    inside = table["inside"].to_numpy(zero_copy_only=False)
+    keys, sizes, tokens = table["b"].to_numpy(), table["n"].to_numpy(), table["tokens"].to_numpy(zero_copy_only=False)
+    own = np.flatnonzero(inside)
+    links: list[tuple[int, int]] = []
+    if len(own) and not inside.all():
+        index = np.concatenate(tokens[own])
+        holder = np.repeat(np.arange(len(own)), [len(t) for t in tokens[own]])
+        order = np.argsort(index, kind="stable")
+        index, holder = index[order], holder[order]
+        for x in np.flatnonzero(~inside).tolist():
+            first = np.searchsorted(index, tokens[x], side="left")
+            count = np.searchsorted(index, tokens[x], side="right") - first
+            at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            overlap = np.bincount(holder[at], minlength=len(own))
+            found = np.flatnonzero(_linked(overlap, sizes[x], sizes[own]))
+            if len(found):
+                links.append((int(keys[x]), int(keys[own[found[0]]])))
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _joined_sets(links: DataFrame) -> DataFrame:
+    """(node, component): the smallest set within two links, so sets with the same one
+    are surely in one group. It saves comparisons within groups; the final groups do not rest on it."""
+    both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("a").alias("other"))
+    )
+    near = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+    return both.join(near.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("least").alias("component"))
+
+
+def _outside_links(known: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) from the first leaders' groups to other sets compared with them,
+    found in blocks of sets; sets that the leader's answers rule out are left out."""
     member = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}"))
     # What a set holds beyond the leader is all that it can share with a third set beyond the leader's share.
-    answers = (
+    answers = stored(
         known.where("first").join(member("a"), "a", "left").join(member("b"), "b", "left")
         .select(
             "a", "b", "overlap", F.col("n_b").alias("n"), (F.col("n_b") - F.col("overlap")).alias("beyond"),
             (F.coalesce("group_a", "a") == F.coalesce("group_b", "b")).alias("inside"),
-        )
+        ),
+        "leader-answers",
     )
     inside, outside = answers.where("inside"), answers.where("NOT inside")
-    widest = inside.groupBy("a").agg(F.max("beyond").alias("widest"))
-    near = outside.join(widest, "a").where(F.col("overlap") + F.col("widest") >= _least(F.col("n")))
-    x, y = near.alias("x"), inside.alias("y")
-    larger = F.greatest("x.n", "y.n")
-    possible = (F.col("x.overlap") + F.col("y.beyond") >= _least(larger)) & (
-        F.col("y.overlap") + F.col("x.beyond") >= _least(larger)
+    widest = inside.groupBy("a").agg(F.max("beyond").alias("widest"), F.count("*").alias("n_inside"))
+    near = outside.join(widest, "a").where(F.col("overlap") + F.col("widest") >= _least(F.col("n"))).select(
+        "a", "b", "inside", "n_inside"
     )
-    return x.join(y, (F.col("x.a") == F.col("y.a")) & possible).select(
-        F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")
+    blocks = lambda n: F.ceil(F.col(n) / F.lit(SETS_PER_BLOCK)).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("b"), blocks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    sizes = near.groupBy("a").agg(F.count("*").alias("n_near"), F.first("n_inside").alias("n_inside"))
+    x = near.join(sizes.select("a", "n_near"), "a").select("a", "b", "inside", own("n_near").alias("x"), every("n_inside").alias("y"))
+    y = inside.join(sizes, "a").select("a", "b", "inside", every("n_near").alias("x"), own("n_inside").alias("y"))
+    return (
+        x.unionByName(y).join(sets.select(F.col("set_key").alias("b"), "n", "tokens"), "b")
+        .groupBy("a", "x", "y").applyInArrow(_first_links, "a long, b long")
     )
 
 
@@ -325,7 +368,7 @@ def set_links(sets: DataFrame) -> DataFrame:
     ).agg((F.min("i") == 0).alias("first"))
     known = stored(_overlaps(pairs, sets), "leader-overlaps")
     links = known.where(_linked(F.col("overlap"), F.col("n_a"), F.col("n_b"))).select("a", "b")
-    groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    groups = stored(_joined_sets(links), "joined-sets")
     member = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}"))
     # Sets that are in the group of their list's first leader meet the others by its answers.
     left_over = (
@@ -333,9 +376,9 @@ def set_links(sets: DataFrame) -> DataFrame:
         .withColumn("group", F.coalesce("group_set_key", "set_key")).where(F.col("group") != F.coalesce("group_a", "a"))
         .select(*lists.columns, "group")
     )
-    pairs = _open_pairs(known, groups).unionByName(_block_pairs(left_over)).distinct().withColumn("first", F.lit(True))
+    pairs = _block_pairs(left_over).distinct().withColumn("first", F.lit(True))
     compared = _overlaps(pairs, sets).where(_linked(F.col("overlap"), F.col("n_a"), F.col("n_b"))).select("a", "b")
-    return links.unionByName(compared).distinct()
+    return links.unionByName(compared).unionByName(_outside_links(known, groups, sets)).distinct()
 
 
 def _grouped(docs: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ def groups(spark, rows):
 @pytest.mark.parametrize("per_task", [jaccard.TOKENS_PER_TASK, 900])
 def test_groups_equal_all_pairs(spark, monkeypatch, per_task):
     monkeypatch.setattr(jaccard, "TOKENS_PER_TASK", per_task)
+    monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", per_task // 300)
     rng = random.Random(5)
     word = lambda: f"w{rng.randrange(3000)}"
     passage = [word() for _ in range(30)]
