@@ -4,8 +4,7 @@ The driver asks the feed for its first page to learn the item count and plans
 one partition per page offset; executors fetch their pages in parallel. Only
 status 429 is retried, after waits of 1, 2, 4, 8 and 16 seconds (with five
 attempts); running out of attempts or any other status raises, so a failed
-fetch never looks like the end of the feed. The transport is replaceable, so
-the source runs against a local stand-in of the API as well as over HTTP.
+fetch never looks like the end of the feed. The transport is replaceable.
 """
 
 from __future__ import annotations
@@ -54,30 +53,6 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", "replace")
 
 
-class FolderTransport:
-    """Serves recorded responses from a folder instead of the network.
-
-    A request for ``<url>`` with ``offset`` and ``limit`` is answered from the
-    text file under ``<root>/endpoint=<last part of url>/page=<offset // limit>``;
-    a missing page is an empty page. Requests without paging read ``page=0``.
-    """
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def __call__(self, url: str, params: dict) -> tuple[int, str]:
-        import glob
-        import os
-
-        endpoint = url.rstrip("/").rsplit("/", 1)[-1]
-        page = int(params.get("offset", 0)) // int(params.get("limit", 1) or 1)
-        files = sorted(glob.glob(os.path.join(self.root, f"endpoint={endpoint}", f"page={page}", "*.txt")))
-        if not files:
-            return 200, json.dumps({"next": None, "results": []})
-        with open(files[0], encoding="utf-8") as fh:
-            return 200, fh.read()
-
-
 def fetch(transport, url: str, params: dict, sleep=time.sleep, max_attempts: int = MAX_ATTEMPTS) -> dict:
     """One document, retrying only on 429 with exponential back-off."""
     for attempt in range(1, max_attempts + 1):
@@ -125,7 +100,8 @@ def feed_source(transport, sleep=time.sleep) -> type:
     """A data source class named ``newsfeed`` bound to ``transport``.
 
     Options: ``url`` (the feed endpoint), ``kind``, ``page_size``.
-    Rows: page_no, position and the item fields (times as text).
+    Rows: page_no, position, the item fields (times as text) and ``record``, the item
+    as JSON text with all that the feed served.
     """
 
     class FeedReader(DataSourceReader):
@@ -159,7 +135,7 @@ def feed_source(transport, sleep=time.sleep) -> type:
                 return
             page = fetch(transport, self.url, self._params(partition.offset), sleep)
             for pos, item in enumerate(page.get("results") or []):
-                yield (partition.page_no, pos) + _item_row(item)
+                yield (partition.page_no, pos) + _item_row(item) + (json.dumps(item, ensure_ascii=False),)
 
     class FeedSource(DataSource):
         @classmethod
@@ -167,7 +143,7 @@ def feed_source(transport, sleep=time.sleep) -> type:
             return "newsfeed"
 
         def schema(self):
-            return f"page_no int, position int, {FEED_ITEM_DDL}"
+            return f"page_no int, position int, {FEED_ITEM_DDL}, record string"
 
         def reader(self, schema):
             return FeedReader(self.options)
@@ -189,18 +165,16 @@ def read_info(transport, url: str, sleep=time.sleep) -> dict:
 def land_feed(spark: SparkSession, kind: str, url: str, folder: str, run_id: int, transport=None,
               page_size: int = PAGE_SIZE, sleep=time.sleep) -> DataFrame:
     """Read a feed and land each page as one raw JSON array file under
-    kind=/run_id=/page_no= folders; returns (kind, run_id, page_no, records)."""
-    items = read_feed(spark, url, transport, page_size, sleep).withColumn("kind", F.lit(kind)).withColumn(
-        "run_id", F.lit(run_id).cast("bigint")
-    )
-    fields = [F.col(f) for f in raw_pages.ITEM_FIELDS]
-    bodies = items.groupBy("kind", "run_id", "page_no").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.to_json(F.transform(F.array_sort(F.collect_list(F.struct("position", F.struct(*fields).alias("i")))),
-                              lambda e: e["i"])).alias("body"),
+    kind=/run_id=/page_no= folders; returns (kind, run_id, page_no, records) of the run.
+
+    Records are landed as the feed served them, unknown fields and odd types included."""
+    items = read_feed(spark, url, transport, page_size, sleep)
+    ordered = F.array_sort(F.collect_list(F.struct("position", "record"))).getField("record")
+    bodies = items.groupBy(F.lit(kind).alias("kind"), F.lit(run_id).cast("bigint").alias("run_id"), "page_no").agg(
+        F.concat(F.lit("["), F.array_join(ordered, ","), F.lit("]")).alias("body")
     )
     raw_pages.write_pages(bodies, folder)
-    return raw_pages.read_page_files(spark, folder).select(
+    return raw_pages.read_page_files(spark, folder).where((F.col("kind") == kind) & (F.col("run_id") == run_id)).select(
         "kind", F.col("run_id").cast("bigint"), F.col("page_no").cast("int"),
         F.json_array_length("body").cast("bigint").alias("records"),
     )

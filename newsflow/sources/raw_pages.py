@@ -99,3 +99,13 @@ def write_pages(bodies: DataFrame, folder: str, page_key=("kind", "run_id", "pag
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Page files as rows: the folder's partition columns and the whole file as ``body``."""
     return spark.read.text(folder, wholetext=True).withColumnRenamed("value", "body")
+
+
+def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """(page_id, kind, fetched_at, body) of all page files of a landing folder. Ids name
+    kind, run and page and sort in that order; a page counts as fetched when it was written."""
+    pages = spark.read.text(folder, wholetext=True)
+    return pages.select(
+        F.format_string("%s/%012d/%08d", "kind", F.col("run_id").cast("bigint"), F.col("page_no").cast("bigint")).alias("page_id"),
+        "kind", F.col("_metadata.file_modification_time").alias("fetched_at"), F.col("value").alias("body"),
+    )

@@ -10,7 +10,10 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from newsflow.operators import star
 from newsflow.plans.inputs import Inputs
+from newsflow.plans.raw import load_page_files, stored_facts
+from newsflow.plans.warehouse import open_warehouse
 from newsflow.session import scratch_dir
 from newsflow.sources import feed, raw_pages
 
@@ -73,6 +76,37 @@ def test_feed_pages_of_500(spark):
     assert df.select("id").distinct().count() == 1200
 
 
+class OneRecordTransport:
+    """Serves one made-up item."""
+
+    def __init__(self, item: dict):
+        self.item = item
+
+    def __call__(self, url, params):
+        return 200, json.dumps({"count": 1, "next": None, "results": [self.item]})
+
+
+def test_landed_runs_keep_records_as_served_and_load_once(spark, small_dir):
+    inp = Inputs(spark, small_dir)
+    site = inp.site_lookup.orderBy("name").first()["name"]
+    folder = scratch_dir(spark, "test_landed_runs")
+    served = {}
+    for run, kind in enumerate(star.KINDS, 1):
+        served[kind] = {"id": run, "title": "Änderung", "news_site": site, "summary": "A rocket", "featured": "yes",
+                        "launches": [{"launch_id": "x"}], "not_declared": {"a": [1, None]},
+                        "published_at": "2025-01-01T00:00:00Z", "updated_at": "2025-01-01T00:00:00Z"}
+        landed = feed.land_feed(spark, kind, "https://feed.invalid/", folder, run, OneRecordTransport(served[kind]))
+        assert [tuple(r) for r in landed.collect()] == [(kind, run, 1, 1)]
+    pages = raw_pages.landed_pages(spark, folder)
+    assert {r.kind: json.loads(r.body) for r in pages.collect()} == {k: [v] for k, v in served.items()}
+
+    store = open_warehouse(spark, inp)
+    for _ in range(2):
+        load_page_files(spark, pages, store, inp.table("stop_words"), inp.table("entity_gazetteer"))
+        facts = stored_facts(store).select("kind", "item_id", "title").collect()
+        assert sorted(map(tuple, facts)) == [("article", 1, "Anderung"), ("blog", 2, "Anderung"), ("report", 3, "Anderung")]
+
+
 def test_empty_feed_has_no_rows(spark):
     df = feed.read_feed(spark, "https://feed.invalid/blogs/", ScriptedTransport(0), sleep=lambda s: None)
     assert df.count() == 0
