@@ -26,3 +26,26 @@ def test_tagger_held_out_accuracy(spark, medium_dir):
     ).first()
     assert stats.acc >= 0.97
     assert stats.hit >= 0.85 * stats.ents
+
+
+def test_neighbouring_names_stay_apart(spark):
+    names = spark.createDataFrame(
+        [("NASA", "ORGANIZATION"), ("ESA", "ORGANIZATION"), ("Jane Roe", "PERSON")], "name string, entity_type string"
+    )
+    texts = spark.createDataFrame(
+        [("blog", 1, "ESAT, NASA, ESA met Jane Roe"), ("blog", 2, "NASA's plan"), ("blog", 3, None), ("blog", 4, "")],
+        "kind string, item_id long, summary string",
+    )
+    got = {r.item_id: r.entities for r in tagger.entity_lists(tagger.token_table(texts, names)).collect()}
+    assert got == {1: "NASA (ORGANIZATION), ESA (ORGANIZATION), Jane Roe (PERSON)", 2: "NASA (ORGANIZATION)"}
+
+
+def test_trained_model_writes_separate_entities(spark):
+    names = spark.createDataFrame([("NASA", "ORGANIZATION"), ("ESA", "ORGANIZATION")], "name string, entity_type string")
+    # Made-up summaries.
+    lines = ["NASA, ESA met today", "today NASA met the crew", "the crew of ESA met", "the crew met today"]
+    texts = spark.createDataFrame([("blog", i, lines[i % 4]) for i in range(40)], "kind string, item_id long, summary string")
+    tokens = tagger.token_table(texts, names)
+    got = {r.item_id: r.entities for r in tagger.tag(tagger.train(tokens, max_tokens=120), tokens).collect()}
+    want = ["NASA (ORGANIZATION), ESA (ORGANIZATION)", "NASA (ORGANIZATION)", "ESA (ORGANIZATION)"]
+    assert got == {i: want[i % 4] for i in range(40) if i % 4 < 3}
