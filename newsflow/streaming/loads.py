@@ -1,12 +1,14 @@
 """Streaming loads over the landing zone, one landed run per micro-batch.
 
-Each function takes the landing folder (one file per landed run, runs landing
-in run order), a folder for its state and outputs, and the stream checkpoint,
+Each function takes the landing folder (a run_id=<n> folder per landed run,
+marked as finished in run order), a folder for its state and outputs, and the stream checkpoint,
 runs every available batch, and returns its final result.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,8 +16,10 @@ from pyspark.sql import types as T
 from newsflow.functions.time import day_start
 from newsflow.operators import enrich as en
 from newsflow.operators import star
+from newsflow.operators.loads import fact_table
 from newsflow.operators.versions import first_landings, top_per_key
-from newsflow.streaming.batches import BatchTable, landing_stream, run_to_end
+from newsflow.sources.warehouse import TABLE_SCHEMAS
+from newsflow.streaming.batches import BatchTable, run_to_end
 
 KEY = ("kind", "item_id")
 
@@ -30,7 +34,7 @@ def page_counts(spark: SparkSession, landing: str, schema: T.StructType, state:
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages.write(batch.groupBy("kind", "run_id", "page_no").agg(F.count(F.lit(1)).alias("records")), batch_id)
 
-    run_to_end(landing_stream(spark, landing, schema), handle, checkpoint)
+    run_to_end(spark, landing, "run_id", schema, handle, checkpoint)
     return pages.read().groupBy("kind", "run_id").agg(
         F.count_distinct("page_no").alias("pages"), F.sum("records").cast("bigint").alias("records")
     )
@@ -57,7 +61,7 @@ def item_versions(spark: SparkSession, landing: str, schema: T.StructType, state
         )
         out.write(versions.join(seen, cond, "left_anti"), batch_id)
 
-    run_to_end(landing_stream(spark, landing, schema), handle, checkpoint)
+    run_to_end(spark, landing, "run_id", schema, handle, checkpoint)
     return out.read().drop("batch_id")
 
 
@@ -98,7 +102,7 @@ def topic_windows(spark: SparkSession, landing: str, schema: T.StructType, state
         rows.write(counts.unionByName(landed, allowMissingColumns=True)
                    .unionByName(latest, allowMissingColumns=True), batch_id)
 
-    run_to_end(landing_stream(spark, landing, schema), handle, checkpoint)
+    run_to_end(spark, landing, "run_id", schema, handle, checkpoint)
     return rows.read().where(F.col("part") == "count").groupBy("window_start", "topic_id").agg(
         F.sum("items").cast("bigint").alias("items")
     )
@@ -109,18 +113,15 @@ def fact_loads(spark: SparkSession, landing: str, schema: T.StructType, state: s
     """Facts loaded run by run: an item is taken from the first run that lands it
     (its latest version in that run) and never changed by later runs.
 
-    Each batch writes its facts of all three kinds (the ``kind`` column tells
-    fact_article, fact_blog and fact_report rows apart) and the items it
-    landed, which later batches skip. The choice within a batch takes each item's
+    Each batch writes its rows of fact_article, fact_blog and fact_report, tables of
+    their own, and the items it landed, which later batches skip. Returns all three
+    as (kind, item_id, ...). The choice within a batch takes each item's
     earliest run first, so it holds however many runs a batch carries.
     """
-    facts_out = BatchTable(spark, f"{state}/facts", T.StructType([
-        T.StructField("kind", T.StringType()), T.StructField("item_id", T.LongType()),
-        T.StructField("source_id", T.IntegerType()), T.StructField("topic_id", T.IntegerType()),
-        T.StructField("published_at", T.TimestampNTZType()), T.StructField("title", T.StringType()),
-        T.StructField("url", T.StringType()), T.StructField("updated_at", T.TimestampNTZType()),
-        T.StructField("key_words", T.StringType()), T.StructField("entities", T.StringType()),
-    ]))
+    tables = {
+        kind: BatchTable(spark, f"{state}/{fact_table(kind)}", T.StructType(TABLE_SCHEMAS[fact_table(kind)].fields))
+        for kind in star.KINDS
+    }
     seen_items = BatchTable(spark, f"{state}/seen_items", T.StructType([
         T.StructField("kind", T.StringType()), T.StructField("item_id", T.LongType()),
     ]), compact_every=16)
@@ -135,11 +136,18 @@ def fact_loads(spark: SparkSession, landing: str, schema: T.StructType, state: s
             [F.col("run_id").asc(), F.col("updated_at").desc_nulls_last(), F.col("fetched_at").desc(),
              F.col("page_no").desc()],
         ).join(seen, list(KEY), "left_anti")
-        facts_out.write(star.to_fact(enrich(star.lookup_source(chosen, side))), batch_id)
+        facts = enrich(star.lookup_source(chosen, side)).persist()
+        for kind, table in tables.items():
+            table.write(star.to_fact(facts.where(F.col("kind") == kind), kind), batch_id)
+        facts.unpersist()
         seen_items.write(batch.select(*KEY).distinct(), batch_id)
 
-    run_to_end(landing_stream(spark, landing, schema), handle, checkpoint)
-    return facts_out.read().select("kind", "item_id", *star.FACT_COLUMNS)
+    run_to_end(spark, landing, "run_id", schema, handle, checkpoint)
+    parts = [
+        table.read().select(F.lit(kind).alias("kind"), F.col(star.id_column(kind)).alias("item_id"), *star.FACT_COLUMNS)
+        for kind, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def site_dimension(spark: SparkSession, snapshots: str, schema: T.StructType, state: str, checkpoint: str,
@@ -156,6 +164,6 @@ def site_dimension(spark: SparkSession, snapshots: str, schema: T.StructType, st
         current = base.unionByName(added.read(before=batch_id).drop("batch_id"))
         added.write(star.new_members(current, star.catalog_names(batch)), batch_id)
 
-    run_to_end(landing_stream(spark, snapshots, schema), handle, checkpoint)
+    run_to_end(spark, snapshots, "snapshot_id", schema, handle, checkpoint)
     return base.unionByName(added.read().drop("batch_id"))
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import functions as F
 
 from newsflow.operators import star
@@ -12,12 +10,14 @@ from newsflow.operators.versions import latest_versions
 from newsflow.plans.inputs import Inputs
 from newsflow.session import scratch_dir
 from newsflow.streaming import loads
+from newsflow.streaming.batches import BatchTable, mark_finished
 
 
-def _land(items, folder, runs):
+def _land(spark, items, folder, runs):
     for run in runs:
-        items.where(F.col("run_id") == run).coalesce(1).write.mode("overwrite").parquet(f"{folder}/run_id={run}")
-        time.sleep(0.05)
+        # Several files, which still make one batch.
+        items.where(F.col("run_id") == run).repartition(3).write.parquet(f"{folder}/run_id={run}")
+        mark_finished(spark, folder, "run_id", run)
 
 
 def test_page_counts_and_versions_survive_restart(spark, small_dir):
@@ -26,10 +26,10 @@ def test_page_counts_and_versions_survive_restart(spark, small_dir):
     subset = items.where(F.col("run_id").isin(runs))
     folder = scratch_dir(spark, "test_landing")
     root = scratch_dir(spark, "test_stream")
-    _land(subset, folder, runs[:2])
+    _land(spark, subset, folder, runs[:2])
     loads.page_counts(spark, folder, items.schema, f"{root}/pc", f"{root}/pc_ck")
     loads.item_versions(spark, folder, items.schema, f"{root}/iv", f"{root}/iv_ck")
-    _land(subset, folder, runs[2:])
+    _land(spark, subset, folder, runs[2:])
     counts = loads.page_counts(spark, folder, items.schema, f"{root}/pc", f"{root}/pc_ck")
     versions = loads.item_versions(spark, folder, items.schema, f"{root}/iv", f"{root}/iv_ck")
     # A second resume with nothing new changes nothing.
@@ -53,7 +53,7 @@ def test_incremental_facts_equal_batch_for_single_run_items(spark, small_dir):
     subset = items.where(F.col("run_id").isin(runs))
     folder = scratch_dir(spark, "test_landing_facts")
     root = scratch_dir(spark, "test_stream_facts")
-    _land(subset, folder, runs)
+    _land(spark, subset, folder, runs)
     facts = loads.fact_loads(spark, folder, items.schema, f"{root}/s", f"{root}/c", inp.site_lookup,
                              inp.table("stop_words"), inp.table("entity_gazetteer"))
     single = subset.groupBy("kind", "item_id").agg(F.count_distinct("run_id").alias("n")).where("n = 1")
@@ -66,3 +66,13 @@ def test_incremental_facts_equal_batch_for_single_run_items(spark, small_dir):
     assert sorted(map(tuple, stream.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, batch.select(*cols).collect()), key=repr)
     assert facts.groupBy("kind", "item_id").count().where("count > 1").count() == 0
+
+
+def test_replayed_batch_after_compaction_changes_nothing(spark):
+    table = BatchTable(spark, scratch_dir(spark, "test_replay"), spark.range(0).schema, compact_every=2)
+    rows = lambda: sorted(r.id for r in table.read().collect())
+    for batch in range(4):
+        table.write(spark.range(batch, batch + 1), batch)
+    assert rows() == [0, 1, 2, 3]
+    table.write(spark.range(3, 4), 3)
+    assert rows() == [0, 1, 2, 3]
