@@ -13,15 +13,14 @@ output, which the result itself defines.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from newsflow.session import checkpoint_root
 
 ITEM_KEY = ("kind", "item_id")
+# Rows of one join key that meet in one task; more are dealt to several blocks.
+BLOCK_ROWS = 2_000
 
 
 def _ceil_frac(n, num: int, den: int):
@@ -29,6 +28,22 @@ def _ceil_frac(n, num: int, den: int):
     return F.floor((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("int")
 
 
+def _dealt(rows: DataFrame, row_id: str, blocks) -> DataFrame:
+    """``rows`` with ``_block``, one of the ``blocks`` of the row's join key."""
+    return rows.withColumn("_block", F.pmod(F.xxhash64(row_id), blocks))
+
+
+def _repeated(rows: DataFrame, blocks) -> DataFrame:
+    """``rows`` once for each of the ``blocks`` of the row's join key, so that each meets all dealt rows once."""
+    return rows.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+
+
+def _blocks_of(rows: DataFrame, keys) -> DataFrame:
+    """``rows`` with ``_blocks``: how many blocks their key takes. Few keys need more than one."""
+    large = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("_blocks")).where("_blocks > 1")
+    return rows.join(large, list(keys), "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1).cast("bigint")))
+
+
 def keyword_sets(items: DataFrame, keywords_col: str = "kw", min_size: int = 5) -> tuple[DataFrame, DataFrame]:
     """(members, sets): members (kind, item_id, set_id) and one row per distinct
     keyword set (set_id, kw, n). ``set_id`` is the SHA-256 of the set's text."""
@@ -47,7 +62,11 @@ def keyword_sets(items: DataFrame, keywords_col: str = "kw", min_size: int = 5)
 
 
 def similar_set_pairs(sets: DataFrame, num: int = 4, den: int = 5) -> DataFrame:
-    """Pairs (set_a < set_b) of distinct sets with Jaccard >= num/den, exactly."""
+    """Pairs (set_a < set_b) of distinct sets with Jaccard >= num/den, exactly.
+
+    Where two sets meet on a token, the tokens left after it in each bound their
+    overlap, and pairs that can't reach the threshold are dropped at once. Sets that
+    share a frequent token are dealt to several blocks."""
     tokens = sets.select("set_id", "n", F.explode("kw").alias("token"))
     df = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     ranked = tokens.join(df, "token")
@@ -58,28 +77,21 @@ def similar_set_pairs(sets: DataFrame, num: int = 4, den: int = 5) -> DataFrame:
     index_len = F.col("n") - _ceil_frac(F.col("n"), 2 * num, num + den) + F.lit(1)
     ordered = ranked.groupBy("set_id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("_o"))
     index = ordered.select(
-        F.col("set_id").alias("set_x"), F.col("n").alias("n_x"), F.explode(F.slice("_o", 1, index_len)).alias("_p")
-    ).select("set_x", "n_x", F.col("_p.token").alias("token"))
+        F.col("set_id").alias("set_x"), F.col("n").alias("n_x"), F.posexplode(F.slice("_o", 1, index_len)).alias("_i", "_p")
+    ).select("set_x", "n_x", (F.col("n_x") - F.col("_i")).alias("left_x"), "_p.*")
     probe = ordered.select(
-        F.col("set_id").alias("set_y"), F.col("n").alias("n_y"), F.explode(F.slice("_o", 1, probe_len)).alias("_p")
-    ).select("set_y", "n_y", F.col("_p.token").alias("token"))
+        F.col("set_id").alias("set_y"), F.col("n").alias("n_y"), F.posexplode(F.slice("_o", 1, probe_len)).alias("_i", "_p")
+    ).select("set_y", "n_y", (F.col("n_y") - F.col("_i")).alias("left_y"), "_p.*")
+    blocks = F.ceil(F.col("df") / BLOCK_ROWS)
     cand = (
-        index.join(probe, "token")
+        _dealt(index, "set_x", blocks).join(_repeated(probe, blocks).drop("df"), ["token", "_block"])
         .where((F.col("set_x") != F.col("set_y")) & (F.col("n_x") <= F.col("n_y")))
         .where(F.col("n_x") >= _ceil_frac(F.col("n_y"), num, den))
+        .where(F.least("left_x", "left_y") >= _ceil_frac(F.col("n_x") + F.col("n_y"), num, num + den))
         .select(F.least("set_x", "set_y").alias("set_a"), F.greatest("set_x", "set_y").alias("set_b"))
         .distinct()
     )
-    ka = sets.select(F.col("set_id").alias("set_a"), F.col("kw").alias("kw_a"))
-    kb = sets.select(F.col("set_id").alias("set_b"), F.col("kw").alias("kw_b"))
-    inter = F.size(F.array_intersect("kw_a", "kw_b"))
-    union = F.size("kw_a") + F.size("kw_b") - inter
-    return (
-        cand.join(ka, "set_a").join(kb, "set_b")
-        .withColumn("_i", inter).withColumn("_u", union)
-        .where(F.col("_i") * F.lit(den) >= F.col("_u") * F.lit(num))
-        .select("set_a", "set_b", (F.col("_i") / F.col("_u")).alias("jaccard"))
-    )
+    return _verify(cand, sets, num, den)
 
 
 def _ordered_pair(ka, ia, kb, ib, jac):
@@ -94,14 +106,17 @@ def _ordered_pair(ka, ia, kb, ib, jac):
 
 
 def near_duplicate_pairs(members: DataFrame, set_pairs: DataFrame) -> DataFrame:
-    """Item pairs of similar sets, plus pairs of items with the identical set."""
-    ma = members.select(F.col("kind").alias("ka"), F.col("item_id").alias("ia"), F.col("set_id").alias("set_a"))
-    mb = members.select(F.col("kind").alias("kb"), F.col("item_id").alias("ib"), F.col("set_id").alias("set_b"))
-    across = set_pairs.join(ma, "set_a").join(mb, "set_b").select(
+    """Item pairs of similar sets, plus pairs of items with the identical set. Members
+    of a large set are dealt to several blocks, so no task writes all pairs of a group."""
+    members = _blocks_of(members, ["set_id"])
+    ma = members.select(F.col("kind").alias("ka"), F.col("item_id").alias("ia"), F.col("set_id").alias("set_a"), "_blocks")
+    mb = members.select(F.col("kind").alias("kb"), F.col("item_id").alias("ib"), F.col("set_id").alias("set_b"), "_blocks")
+    across = set_pairs.join(ma.drop("_blocks"), "set_a").join(mb.drop("_blocks"), "set_b").select(
         *_ordered_pair(F.col("ka"), F.col("ia"), F.col("kb"), F.col("ib"), F.col("jaccard"))
     )
     same = (
-        ma.join(mb, F.col("set_a") == F.col("set_b"))
+        _dealt(ma, "ia", F.col("_blocks")).drop("_blocks")
+        .join(_repeated(mb.withColumnRenamed("set_b", "set_a"), F.col("_blocks")).drop("_blocks"), ["set_a", "_block"])
         .where((F.col("ka") < F.col("kb")) | ((F.col("ka") == F.col("kb")) & (F.col("ia") < F.col("ib"))))
         .select(F.col("ka").alias("kind_a"), F.col("ia").alias("item_id_a"), F.col("kb").alias("kind_b"),
                 F.col("ib").alias("item_id_b"), F.lit(1.0).alias("jaccard"))
@@ -163,43 +178,18 @@ def story_groups(members: DataFrame, set_pairs: DataFrame) -> DataFrame:
     )
 
 
-# A prime just above 2**32: hash functions (a * h + b) mod P over 32-bit token
-# hashes, with a and b below 2**31, never overflow 64-bit arithmetic.
-_PRIME = 4294967311
-
-
-def _minhash_udf(n_hash: int, seed: int = 20250101):
-    """A pandas UDF giving ``n_hash`` min-hashes of an array of token hashes,
-    vectorized over each set's tokens with numpy."""
-    rng = np.random.default_rng(seed)
-    a = rng.integers(1, 1 << 31, size=n_hash, dtype=np.uint64)[:, None]
-    b = rng.integers(0, 1 << 31, size=n_hash, dtype=np.uint64)[:, None]
-    prime = np.uint64(_PRIME)
-    low32 = np.uint64(0xFFFFFFFF)
-
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def minhash(hashes: pd.Series) -> pd.Series:
-        out = []
-        for h in hashes:
-            x = np.asarray(h, dtype=np.int64).view(np.uint64) & low32
-            out.append(((a * x[None, :] + b) % prime).min(axis=1).astype(np.int64))
-        return pd.Series(out)
-
-    return minhash
-
-
 def lsh_set_pairs(sets: DataFrame, bands: int = 20, rows: int = 5, num: int = 4, den: int = 5) -> DataFrame:
     """Pairs of distinct sets with Jaccard >= num/den, found by MinHash banding.
 
-    Each set gets ``bands * rows`` min-hashes (one seeded hash per function,
-    all JVM-side); sets agreeing on every hash of some band become candidates
-    through an equi-join on (band, band hash), and every candidate is verified
-    exactly. A pair of similarity s is found with probability
+    Each set gets ``bands * rows`` min-hashes, as built-in expressions; sets agreeing
+    on every hash of some band become candidates through an equi-join on (band, band
+    hash), large bands dealt to several blocks, and every candidate is verified exactly. A pair of similarity s is found with probability
     1 - (1 - s**rows)**bands: 0.9996 at 0.8 with the defaults. Output pairs
     always meet the threshold exactly; recall is probabilistic.
     """
-    token_hashes = F.transform("kw", lambda t: F.xxhash64(t))
-    minhash = _minhash_udf(bands * rows)(token_hashes)
+    minhash = F.transform(
+        F.sequence(F.lit(1), F.lit(bands * rows)), lambda k: F.array_min(F.transform("kw", lambda t: F.xxhash64(t, k)))
+    )
     band_keys = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda j: F.struct(j.alias("band"), F.xxhash64(F.slice("_mh", j * rows + 1, rows)).alias("bh")),
@@ -207,9 +197,10 @@ def lsh_set_pairs(sets: DataFrame, bands: int = 20, rows: int = 5, num: int = 4,
     keyed = sets.select("set_id", minhash.alias("_mh")).select("set_id", F.explode(band_keys).alias("_b")).select(
         "set_id", "_b.band", "_b.bh"
     )
-    a = keyed.withColumnRenamed("set_id", "set_a")
-    b = keyed.withColumnRenamed("set_id", "set_b")
-    cand = a.join(b, ["band", "bh"]).where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
+    keyed = _blocks_of(keyed, ["band", "bh"])
+    a = _dealt(keyed, "set_id", F.col("_blocks")).drop("_blocks").withColumnRenamed("set_id", "set_a")
+    b = _repeated(keyed, F.col("_blocks")).drop("_blocks").withColumnRenamed("set_id", "set_b")
+    cand = a.join(b, ["band", "bh", "_block"]).where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
     return _verify(cand, sets, num, den)
 
 

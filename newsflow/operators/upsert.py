@@ -1,18 +1,20 @@
 """Merging landed versions into stored facts, replacing a stored row only by a
 strictly later edit.
 
-Without a table format that has MERGE, a merge is a union of the stored rows
-and the incoming candidates followed by a top-1 per key: stored rows win ties,
-so an equal ``updated_at`` never replaces, and among incoming rows of equal
-``updated_at`` the earliest run and page win. Applying the merge run by run or
-to all runs at once gives the same state, because the order is total and
-consistent with run order.
+Parquet has no MERGE, and rewriting a whole table for every landed run would cost
+runs times table size. A merge therefore appends only the rows that insert or
+replace something; a reader takes the newest version of each item. An equal
+``updated_at`` never replaces a stored row, so merging a run again, or repeating
+an interrupted merge, leaves the table's rows as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsflow.operators.versions import top_per_key
 
@@ -28,49 +30,27 @@ def upsert_candidates(items: DataFrame) -> DataFrame:
     )
 
 
-def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """New state of the stored rows after merging ``incoming`` (same columns)."""
-    both = stored.withColumn("_stored", F.lit(1)).unionByName(incoming.withColumn("_stored", F.lit(0)))
-    return top_per_key(
-        both, ITEM_KEY, [F.col("updated_at").desc_nulls_last(), F.col("_stored").desc()]
-    ).drop("_stored")
-
-
-def _versions(spark, table: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(path)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("snapshot=") and
-                  fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{n}/_SUCCESS")))
-
+def replacing(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``incoming`` (one for each item) that ``stored`` lacks or holds in an older
+    version, a null ``updated_at`` being the oldest. Only keys and times of ``stored`` are read."""
+    newest = stored.groupBy(*ITEM_KEY).agg(F.max("updated_at").alias("_updated"), F.lit(True).alias("_stored"))
+    later = F.col("updated_at").isNotNull() & (F.col("_updated").isNull() | (F.col("updated_at") > F.col("_updated")))
+    return incoming.join(newest, list(ITEM_KEY), "left").where(F.col("_stored").isNull() | later).select(*incoming.columns)
 
-def read_latest(spark, table: str) -> DataFrame:
-    """The newest complete snapshot of a merged table."""
-    versions = _versions(spark, table)
-    if not versions:
-        raise FileNotFoundError(f"no snapshot under {table}")
-    return spark.read.parquet(f"{table}/snapshot={versions[-1]}")
 
+def read_latest(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The merged state of ``table``: the newest version of each item."""
+    return top_per_key(spark.read.schema(schema).parquet(table), ITEM_KEY, [F.col("updated_at").desc_nulls_last()])
 
-def write_snapshot(state: DataFrame, table: str) -> None:
-    """Write ``state`` as the next snapshot of ``table``; readers switch to it only
-    once it is complete, and older snapshots stay readable."""
-    spark = state.sparkSession
-    versions = _versions(spark, table)
-    nxt = versions[-1] + 1 if versions else 1
-    state.write.mode("errorifexists").partitionBy("kind").parquet(f"{table}/snapshot={nxt}")
 
+def merge_into(
+    table: str, incoming: DataFrame, schema: T.StructType, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Merge ``incoming`` (one row for each item) into ``table``, a folder for each kind.
 
-def merge_into(table: str, incoming: DataFrame) -> None:
-    """Merge ``incoming`` into the newest snapshot of ``table`` and write the result
-    as the next snapshot; re-merging the same rows changes nothing."""
+    ``finish`` turns incoming rows into rows of ``schema``; it sees only the rows that are
+    stored, so refetched items cost no enrichment."""
     spark = incoming.sparkSession
-    if _versions(spark, table):
-        stored = read_latest(spark, table).select(*incoming.columns)
-        write_snapshot(merge(stored, incoming), table)
-    else:
-        write_snapshot(incoming, table)
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("kind").parquet(table)
+    rows = finish(replacing(incoming, spark.read.schema(schema).parquet(table)))
+    rows.select(*schema.names).write.mode("append").partitionBy("kind").parquet(table)

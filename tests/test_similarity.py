@@ -98,3 +98,18 @@ def test_minhash_pairs_are_exact_and_recall_high(spark):
     assert set(got) <= set(want)
     assert len(got) >= 0.95 * len(want)
     assert all(abs(got[k] - want[k]) < 1e-12 for k in got)
+
+
+def test_frequent_tokens_and_large_groups_are_spread_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sim, "BLOCK_ROWS", 10)
+    rng = random.Random(5)
+    # Every set holds the same word, and 60 items share one set.
+    sets = {("article", i): {"common", *rng.sample([f"w{k}" for k in range(30)], rng.randint(5, 8))} for i in range(120)}
+    sets |= {("blog", i): {"common", "a", "b", "c", "d", "e"} for i in range(60)}
+    rows = [(k, i, sorted(v)) for (k, i), v in sets.items()]
+    members, uniq = sim.keyword_sets(spark.createDataFrame(rows, "kind string, item_id long, kw array<string>"))
+    want = set(_brute(sets))
+    for pairs in (sim.similar_set_pairs(uniq), sim.lsh_set_pairs(uniq)):
+        listed = [((r.kind_a, r.item_id_a), (r.kind_b, r.item_id_b)) for r in sim.near_duplicate_pairs(members, pairs).collect()]
+        assert len(listed) == len(set(listed)) and set(listed) <= want and len(listed) >= 0.99 * len(want)
+    assert sim._blocks_of(members, ["set_id"]).agg({"_blocks": "max"}).first()[0] == 6

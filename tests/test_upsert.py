@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from newsflow.operators import upsert
+from newsflow.plans import warehouse
+from newsflow.plans.inputs import Inputs
 from newsflow.session import scratch_dir
 
 T = dt.datetime
@@ -22,26 +24,40 @@ ROWS = [
 ]
 
 
-def _state(spark, table):
-    return {(r.kind, r.item_id): r.title for r in upsert.read_latest(spark, table).collect()}
+def _state(spark, table, schema):
+    return {(r.kind, r.item_id): r.title for r in upsert.read_latest(spark, table, schema).collect()}
 
 
 def test_run_by_run_equals_all_at_once_and_remerge_is_idempotent(spark):
     df = spark.createDataFrame(ROWS, COLS)
     stepwise = scratch_dir(spark, "test_upsert_steps")
     for run in (1, 2, 3, 4):
-        upsert.merge_into(stepwise, upsert.upsert_candidates(df.where(F.col("run_id") == run)))
+        upsert.merge_into(stepwise, upsert.upsert_candidates(df.where(F.col("run_id") == run)), df.schema)
     once = scratch_dir(spark, "test_upsert_once")
-    upsert.merge_into(once, upsert.upsert_candidates(df))
+    upsert.merge_into(once, upsert.upsert_candidates(df), df.schema)
     want = {("article", 1): "v2", ("blog", 1): "no time", ("blog", 2): "only run 2"}
-    assert _state(spark, stepwise) == want
-    assert _state(spark, once) == want
-    upsert.merge_into(stepwise, upsert.upsert_candidates(df.where(F.col("run_id") == 3)))
-    assert _state(spark, stepwise) == want
+    assert _state(spark, stepwise, df.schema) == want
+    assert _state(spark, once, df.schema) == want
+    files = spark.read.parquet(stepwise).count()
+    upsert.merge_into(stepwise, upsert.upsert_candidates(df.where(F.col("run_id") == 3)), df.schema)
+    assert _state(spark, stepwise, df.schema) == want
+    assert spark.read.parquet(stepwise).count() == files
 
 
 def test_equal_time_never_replaces(spark):
     stored = spark.createDataFrame([("article", 1, 1, 1, T(2025, 1, 2), "stored")], COLS)
     incoming = spark.createDataFrame([("article", 1, 9, 1, T(2025, 1, 2), "same time")], COLS)
-    merged = upsert.merge(stored, incoming).collect()
-    assert [r.title for r in merged] == ["stored"]
+    assert upsert.replacing(incoming, stored).count() == 0
+
+
+def test_item_moved_to_an_unknown_site_leaves_the_facts(spark, small_dir):
+    inp = Inputs(spark, small_dir)
+    site = inp.site_lookup.orderBy("name").first()["name"]
+    cols = "kind string, item_id long, run_id long, page_no int, updated_at timestamp_ntz, fetched_at timestamp_ntz, " \
+        "published_at timestamp_ntz, title string, url string, news_site string, summary string"
+    row = lambda item, run, where: ("blog", item, run, 1, T(2025, 1, run), T(2025, 1, run), None, f"run {run}", None, where, None)
+    items = spark.createDataFrame(
+        [row(1, 1, site), row(1, 2, "no such site"), row(2, 1, "no such site"), row(2, 2, site), row(3, 1, site)], cols
+    )
+    facts = warehouse.merge_runs(items, inp, scratch_dir(spark, "test_merge_runs"))
+    assert sorted((r.item_id, r.title) for r in facts.collect()) == [(2, "run 2"), (3, "run 1")]
