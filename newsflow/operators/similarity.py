@@ -197,7 +197,9 @@ def lsh_set_pairs(sets: DataFrame, bands: int = 20, rows: int = 5, num: int = 4,
     keyed = sets.select("set_id", minhash.alias("_mh")).select("set_id", F.explode(band_keys).alias("_b")).select(
         "set_id", "_b.band", "_b.bh"
     )
-    keyed = _blocks_of(keyed, ["band", "bh"])
+    # Three readers follow; hashing is the costly part.
+    checkpoint_root(sets.sparkSession)
+    keyed = _blocks_of(keyed.checkpoint(), ["band", "bh"])
     a = _dealt(keyed, "set_id", F.col("_blocks")).drop("_blocks").withColumnRenamed("set_id", "set_a")
     b = _repeated(keyed, F.col("_blocks")).drop("_blocks").withColumnRenamed("set_id", "set_b")
     cand = a.join(b, ["band", "bh", "_block"]).where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
