@@ -71,15 +71,17 @@ def with_entities(df: DataFrame, gazetteer: DataFrame, text_col: str = "summary"
     return df.withColumn(out, entity_matcher(gazetteer)(F.col(text_col)))
 
 
-def with_topic(df: DataFrame, text_col: str = "summary", out: str = "topic_id") -> DataFrame:
+def with_topic(df: DataFrame, text_col: str = "summary", out: str = "topic_id", rules=tx.TOPIC_RULES,
+               default=tx.DEFAULT_TOPIC) -> DataFrame:
     """Add ``out``: the number of the first topic rule matching the lower-cased text."""
-    return df.withColumn(out, tx.topic_id(F.lower(F.col(text_col))))
+    return df.withColumn(out, tx.topic_id(F.lower(F.col(text_col)), rules, default))
 
 
 ENRICHMENTS = ("key_words", "entities", "topic_id")
 
 
-def enrich(items: DataFrame, stop_words: DataFrame, gazetteer: DataFrame, need=ENRICHMENTS) -> DataFrame:
+def enrich(items: DataFrame, stop_words: DataFrame, gazetteer: DataFrame, need=ENRICHMENTS,
+           rules=tx.TOPIC_RULES, default=tx.DEFAULT_TOPIC) -> DataFrame:
     """Fold title and summary, then add the columns of ``need`` among key_words,
     entities and topic_id (reference lists are loaded only when needed)."""
     out = with_folded(items)
@@ -88,7 +90,7 @@ def enrich(items: DataFrame, stop_words: DataFrame, gazetteer: DataFrame, need=E
     if "entities" in need:
         out = with_entities(out, gazetteer)
     if "topic_id" in need:
-        out = with_topic(out)
+        out = with_topic(out, rules=rules, default=default)
     return out
 
 

@@ -17,9 +17,9 @@ def id_column(kind: str) -> str:
     return f"{kind}_id"
 
 
-def topic_dim(spark: SparkSession) -> DataFrame:
-    """The seeded topic dimension: (topic_id int, name string), eight rows."""
-    return spark.createDataFrame(tx.topic_rows(), "topic_id int, name string")
+def topic_dim(spark: SparkSession, rules=tx.TOPIC_RULES, default=tx.DEFAULT_TOPIC) -> DataFrame:
+    """The topic dimension of ``rules``: (topic_id int, name string), the default last."""
+    return spark.createDataFrame(tx.topic_rows(rules, default), "topic_id int, name string")
 
 
 def catalog_names(catalog: DataFrame) -> DataFrame:
@@ -56,6 +56,14 @@ def dim_lookup(dim: DataFrame, key: str = "source_id") -> DataFrame:
     return dim.where(F.col("name").isNotNull()).groupBy("name").agg(F.min(key).alias(key))
 
 
+def kept_keys(facts: DataFrame, dim: DataFrame, key: str = "source_id") -> DataFrame:
+    """``facts`` with every site key replaced by the smallest one of exactly the same name.
+    Rows that this makes equal become one; ``old_rows`` counts them."""
+    kept = dim.select(key, "name").join(dim_lookup(dim, key).withColumnRenamed(key, "_kept"), "name").drop("name")
+    moved = facts.join(kept, key, "left").withColumn(key, F.coalesce("_kept", key))
+    return moved.groupBy(*facts.columns).agg(F.count(F.lit(1)).alias("old_rows"))
+
+
 def lookup_source(items: DataFrame, lookup: DataFrame) -> DataFrame:
     """Inner join on the exact site name; null and unknown sites drop out."""
     return items.join(lookup.withColumnRenamed("name", "news_site"), "news_site", "inner")

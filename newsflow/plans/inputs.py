@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.functions import text as tx
 from newsflow.operators import enrich as en
 from newsflow.operators import star
 from newsflow.operators.versions import latest_versions
@@ -25,9 +26,12 @@ FACT_INPUT_COLUMNS = (
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rules=tx.TOPIC_RULES, default=tx.DEFAULT_TOPIC):
         self.spark = spark
         self.root = root
+        # Topic rules of the facts, and the topic of items that match none.
+        self.rules = rules
+        self.default = default
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -55,7 +59,7 @@ class Inputs:
         return star.dim_lookup(self.site_dim)
 
     def enriched(self, items: DataFrame, need=en.ENRICHMENTS) -> DataFrame:
-        return en.enrich(items, self.table("stop_words"), self.table("entity_gazetteer"), need)
+        return en.enrich(items, self.table("stop_words"), self.table("entity_gazetteer"), need, self.rules, self.default)
 
     def facts(self, kinds=None, lookup: DataFrame | None = None, need=en.ENRICHMENTS) -> DataFrame:
         """Enriched facts of all (or some) kinds: kind, item_id and the fact columns.
@@ -72,4 +76,4 @@ class Inputs:
         return star.to_fact(enriched)
 
     def topics(self) -> DataFrame:
-        return star.topic_dim(self.spark)
+        return star.topic_dim(self.spark, self.rules, self.default)

@@ -31,9 +31,32 @@ def _pages(log: DataFrame) -> DataFrame:
 
 def run_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per run and endpoint: pages requested, pages fetched, complete or failed."""
-    pages = _pages(Inputs(spark, root).table("fetch_log"))
+    return _completeness(Inputs(spark, root).table("fetch_log"))
+
+
+def landing_gaps(log: DataFrame) -> DataFrame:
+    """(day, endpoint, reason): days between the log's first and last run day on which an
+    endpoint has no complete run. A run's id is its day as yyyymmdd; others are ignored."""
+    text = F.col("run_id").cast("string")
+    run_day = F.when(text.rlike(r"^\d{8}$"), F.to_date(F.try_to_timestamp(text, F.lit("yyyyMMdd"))))
+    runs = _completeness(log).withColumn("day", run_day).where(F.col("day").isNotNull()).select("day", "endpoint", "outcome")
+    days = runs.agg(F.min("day").alias("_first"), F.max("day").alias("_last")).where(F.col("_first").isNotNull()).select(
+        F.explode(F.sequence("_first", "_last")).alias("day")
+    )
+    due = days.select("day", F.explode(F.array(*[F.lit(e) for e in (*ENDPOINT_KINDS, "info")])).alias("endpoint"))
+    return due.join(runs, ["day", "endpoint"], "left").where(F.coalesce("outcome", F.lit("")) != "complete").select(
+        "day", "endpoint", F.coalesce("outcome", F.lit("no_run")).alias("reason")
+    )
+
+
+def landing_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which an endpoint of the feed had no complete landing run, for alerting."""
+    return landing_gaps(Inputs(spark, root).table("fetch_log"))
+
+
+def _completeness(log: DataFrame) -> DataFrame:
     return (
-        pages.groupBy("run_id", "endpoint")
+        _pages(log).groupBy("run_id", "endpoint")
         .agg(F.count(F.lit(1)).alias("pages"), F.sum("fetched").cast("bigint").alias("fetched_pages"))
         .withColumn("outcome", F.when(F.col("pages") == F.col("fetched_pages"), "complete").otherwise("failed"))
     )
@@ -220,3 +243,15 @@ FUTURE_DATED_SQL = f"""WITH {FIRST_LANDING_CTE}
 SELECT kind, item_id, published_at, fetched_at AS first_fetched_at,
        CAST(floor(date_diff('microsecond', fetched_at, published_at) / 3600000000) AS BIGINT) AS ahead_hours
 FROM first WHERE published_at > fetched_at"""
+
+LANDING_GAPS_SQL = """WITH pages AS (
+  SELECT run_id, endpoint, page_no, bool_or(status = 200) AS fetched FROM fetch_log GROUP BY ALL),
+runs AS (
+  SELECT CAST(try_strptime(CAST(run_id AS VARCHAR), '%Y%m%d') AS DATE) AS day, endpoint, bool_and(fetched) AS complete
+  FROM pages WHERE run_id BETWEEN 10000000 AND 99999999 GROUP BY ALL),
+known AS (SELECT * FROM runs WHERE day IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM known)
+SELECT d.day, e.endpoint, CASE WHEN k.complete IS NULL THEN 'no_run' ELSE 'failed' END AS reason
+FROM days d CROSS JOIN (VALUES ('articles'), ('blogs'), ('reports'), ('info')) e(endpoint)
+LEFT JOIN known k ON k.day = d.day AND k.endpoint = e.endpoint
+WHERE NOT coalesce(k.complete, false)"""

@@ -8,6 +8,10 @@ holds at most one API page of items.
 
 from __future__ import annotations
 
+import json
+from json.decoder import WHITESPACE
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +48,35 @@ def is_json_array(body) -> F.Column:
     return F.json_array_length(body).isNotNull()
 
 
+def split_records(body: str | None) -> list[str] | None:
+    """The elements of a JSON array, each exactly as it stands in the text; null if the
+    text is not a complete array."""
+    decoder, records = json.JSONDecoder(strict=False), []
+    skip = lambda at: WHITESPACE.match(body, at).end()
+    try:
+        at = skip(0)
+        if body[at] != "[":
+            return None
+        at = skip(at + 1)
+        while body[at] != "]":
+            end = decoder.raw_decode(body, at)[1]
+            records.append(body[at:end])
+            at = skip(end)
+            if body[at] == ",":
+                at = skip(at + 1)
+            elif body[at] != "]":
+                return None
+    except (TypeError, IndexError, ValueError):
+        return None
+    return records
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def record_texts(bodies: pd.Series) -> pd.Series:
+    """:func:`split_records` of each page body."""
+    return bodies.map(split_records)
+
+
 def parse_pages(spark: SparkSession, pages: DataFrame, key: str = "page_id", keep=()) -> tuple[DataFrame, DataFrame]:
     """(items, quarantine) from page files with a ``body`` column.
 

@@ -19,50 +19,45 @@ from newsflow.operators import star
 from newsflow.operators.loads import fact_table
 from newsflow.operators.versions import first_landings, top_per_key
 from newsflow.sources.warehouse import TABLE_SCHEMAS
-from newsflow.streaming.batches import BatchTable, run_to_end
+from newsflow.streaming.batches import BatchTable, aggregate_files, run_to_end
 
 KEY = ("kind", "item_id")
 
 
 def page_counts(spark: SparkSession, landing: str, schema: T.StructType, state: str, checkpoint: str) -> DataFrame:
     """Running (kind, run_id) totals: distinct pages and rows landed."""
+    page = ("kind", "run_id", "page_no")
     pages = BatchTable(spark, f"{state}/pages", T.StructType([
         T.StructField("kind", T.StringType()), T.StructField("run_id", T.LongType()),
         T.StructField("page_no", T.IntegerType()), T.StructField("records", T.LongType()),
     ]))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        pages.write(batch.groupBy("kind", "run_id", "page_no").agg(F.count(F.lit(1)).alias("records")), batch_id)
-
-    run_to_end(spark, landing, "run_id", schema, handle, checkpoint)
-    return pages.read().groupBy("kind", "run_id").agg(
-        F.count_distinct("page_no").alias("pages"), F.sum("records").cast("bigint").alias("records")
+    aggregate_files(
+        spark, landing, schema, lambda rows: rows.groupBy(*page).agg(F.count(F.lit(1)).alias("records")), pages, checkpoint
+    )
+    # Counts only grow: the largest one is the last.
+    return pages.read().groupBy(*page).agg(F.max("records").alias("records")).groupBy("kind", "run_id").agg(
+        F.count("page_no").alias("pages"), F.sum("records").cast("bigint").alias("records")
     )
 
 
 def item_versions(spark: SparkSession, landing: str, schema: T.StructType, state: str, checkpoint: str) -> DataFrame:
-    """Each item version (kind, item_id, updated_at) once, with the run and time
-    it was first landed; versions seen in earlier batches are not emitted again."""
+    """Each item version (kind, item_id, updated_at) once, with the run and time it was first
+    landed. Seen versions are kept in the stream's state; the order of files does not matter."""
+    version = (*KEY, "updated_at")
     out = BatchTable(spark, f"{state}/versions", T.StructType([
         T.StructField("kind", T.StringType()), T.StructField("item_id", T.LongType()),
         T.StructField("updated_at", T.TimestampNTZType()), T.StructField("first_run_id", T.LongType()),
         T.StructField("first_fetched_at", T.TimestampNTZType()),
-    ]), compact_every=16)
+    ]))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = batch.groupBy(*KEY, "updated_at").agg(
-            F.min("run_id").alias("first_run_id"), F.min("fetched_at").alias("first_fetched_at")
-        )
-        seen = out.read(before=batch_id).select(
-            F.col("kind").alias("_k"), F.col("item_id").alias("_i"), F.col("updated_at").alias("_u")
-        )
-        cond = (F.col("kind") == F.col("_k")) & (F.col("item_id") == F.col("_i")) & F.col("updated_at").eqNullSafe(
-            F.col("_u")
-        )
-        out.write(versions.join(seen, cond, "left_anti"), batch_id)
+    def first_landing(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*version).agg(F.min("run_id").alias("first_run_id"), F.min("fetched_at").alias("first_fetched_at"))
 
-    run_to_end(spark, landing, "run_id", schema, handle, checkpoint)
-    return out.read().drop("batch_id")
+    aggregate_files(spark, landing, schema, first_landing, out, checkpoint)
+    # Firsts only fall: the smallest ones are the last.
+    return out.read().groupBy(*version).agg(
+        F.min("first_run_id").alias("first_run_id"), F.min("first_fetched_at").alias("first_fetched_at")
+    )
 
 
 def topic_windows(spark: SparkSession, landing: str, schema: T.StructType, state: str, checkpoint: str,
