@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -113,7 +114,7 @@ def test_fact_loads_write_the_values_of_the_current_items(spark, folder):
     assert set(facts) == {(r.kind, r.item_id) for r in current}
     for r in current:
         fact, low = facts[r.kind, r.item_id], (tx.fold_value(r.summary) or "").lower()
-        words = sorted({w for w in __import__("re").findall(tx.TOKEN_PATTERN, low)} - stops)
+        words = sorted({w for w in re.findall(tx.TOKEN_PATTERN, low)} - stops)
         topic = next((n for n, _, parts in tx.TOPIC_RULES if any(p in low for p in parts)), 8)
         assert (fact.source_id, fact.topic_id, fact.title, fact.url, fact.published_at, fact.updated_at, fact.key_words) == (
             keys[r.news_site], topic, tx.fold_value(r.title), r.url, r.published_at, r.updated_at, ", ".join(words) or tx.NO_KEYWORDS)
