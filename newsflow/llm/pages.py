@@ -2,10 +2,11 @@
 
 Every element of a page gets a density: its characters per tag, lowered where many of
 them are links, as in menus. A parent's score is the sum of its children's densities,
-which favours the element that holds the article's paragraphs side by side. The text
+markup inside a paragraph apart, which favours the element that holds the article's paragraphs side by side. The text
 comes from the highest-scoring subtree, and from headings and those elements next to the
 path from it up to the body that are at least as dense as the thinnest element on the
-path. Inside an article element the path ends there.
+path. Article and main elements count like any other, since teasers are often articles
+too; they only decide between equal scores.
 
 Elements that are no article text by their tag, role or class name are left out first.
 """
@@ -30,6 +31,11 @@ BLOCKS = frozenset(
     "thead tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Markup inside a paragraph, which makes the paragraph no holder of others.
+INLINE = frozenset(
+    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
+    "sub sup time tt u var wbr".split()
+)
 # Elements that end where another of these starts in the same parent.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -161,20 +167,11 @@ def _measure(nodes: list[Node]) -> None:
 
 def _chosen(body: Node, nodes: list[Node]) -> list[Node]:
     """Subtrees that hold the main text, in page order."""
-    sums = lambda node: sum(c.density for c in node.children if not c.dropped)
+    sums = lambda node: sum(c.density for c in node.children if c.tag not in INLINE and not c.dropped)
     elements = [n for n in nodes if n.tag and n.chars]
     if not elements:
         return [body]
-    articles = [n for n in elements if n.tag == "article"]
-    best = max([n for n in elements if n.children], key=lambda n: (sums(n), n.chars))
-    holder, top = best, None
-    while holder is not body and holder.parent:
-        top = holder if holder.tag in ("article", "main") else top
-        holder = holder.parent
-    if top is None and articles:
-        top = best = max(articles, key=lambda n: n.chars)
-    if top is not None:
-        return [top]
+    best = max([n for n in elements if n.children], key=lambda n: (sums(n), n.tag in ("article", "main"), n.chars))
     path, node = [best], best
     while node is not body and node.parent:
         node = node.parent

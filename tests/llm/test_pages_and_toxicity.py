@@ -19,6 +19,13 @@ PAGES = {
     f"""<body><div class="site-header">Menu</div><div id=wrap><h2>Head of the story as told by all</h2><div><p>{STORY}</p><p>{STORY} a&nbsp;&lt;b&gt;</p>
     <p>End.</p></div><div class="cookie-notice">{STORY}</div><form>Mail <input></form></div><div><a>x</a> <a>y</a></div></body>""":
         f"Head of the story as told by all\n{STORY.strip()}\n{STORY.strip()} a <b>\nEnd.",
+    # The story is in a plain element, and the articles are teasers.
+    f"""<body><div id="story"><h1>Far away</h1><p>{STORY}</p><p>{STORY}</p></div><div>
+    {'<article><h3><a href="/a">Other news</a></h3><p>In short. <a href="/a">More</a></p></article>' * 4}</div></body>""":
+        f"Far away\n{STORY.strip()}\n{STORY.strip()}",
+    # A headline beside the article, and a story told in several articles.
+    f"<body><main><h1>Far away</h1><article><p>{STORY}</p><p>{STORY}</p></article><article><p>{STORY}</p></article></main></body>":
+        f"Far away\n{STORY.strip()}\n{STORY.strip()}\n{STORY.strip()}",
     "just text &eacute;": "just text é",
     "<nav><a>Home</a></nav>": "",
     "": "",
