@@ -8,7 +8,10 @@ path from it up to the body that are at least as dense as the thinnest element o
 path. Article and main elements count like any other, since teasers are often articles
 too; they only decide between equal scores.
 
-Elements that are no article text by their tag, role or class name are left out first.
+Elements that are no article text by their tag, role or class name are left out first,
+unless they hold most of the page's text outside links: then they are wrappers around the
+page. Comments, footers, advertisements and cookie notices can be longer than the story,
+so they stay only where there is hardly any other text.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -42,44 +46,70 @@ CLOSES = {
     "tbody": {"tr", "td", "th", "thead"}, "option": {"option"},
 }
 HOLDERS = frozenset("ul ol menu dl table".split())  # their items do not end an outer item
-DROPPED_TAGS = frozenset(
-    "head script style noscript template nav aside footer form button select textarea iframe object svg canvas "
-    "audio video dialog menu".split()
+# Never text of the page: what is not shown as such, and the controls of forms.
+UNREAD_TAGS = frozenset(
+    "head script style noscript template button select datalist textarea label iframe object svg canvas audio video".split()
 )
-DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
+DROPPED_TAGS = frozenset("nav aside footer dialog menu".split())
+DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
 DROPPED_NAMES = frozenset(
-    "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies "
-    "consent gdpr notice notices alert popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar "
-    "side aside widget footer masthead comment comments disqus discussion replies respond share sharing social related "
-    "recommended newsletter subscribe subscription signup login search pagination pager toolbar skip".split()
+    "promo promotion banner notice notices alert popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs "
+    "sidebar side aside widget header masthead discussion replies share sharing social related recommended newsletter "
+    "subscribe subscription signup login search pagination pager toolbar skip".split()
 )
+# Names of texts that are often longer than the story.
+LONG_NAMES = frozenset(
+    "ad ads adv advert adverts advertisement advertising sponsor sponsored comment comments disqus respond cookie cookies "
+    "consent gdpr footer".split()
+)
+# Words that may stand beside these in a class name, as in "site-header" or "related-posts".
+BESIDE = frozenset(
+    "area articles bar block box button buttons container form group inner item items link links list main outer page "
+    "panel posts primary secondary section site slot stories top bottom wrap wrapper".split()
+)
+# Shares of the page's text outside links above which an element stays all the same.
+MOST, NEARLY_ALL, NEVER = 0.5, 0.95, math.inf
 
 
 class Node:
     """An element, or a text with tag ``""``."""
 
-    __slots__ = ("tag", "children", "parent", "text", "chars", "tags", "link_chars", "link_tags", "density", "dropped")
+    __slots__ = ("tag", "children", "parent", "text", "chars", "tags", "link_chars", "link_tags", "density", "dropped", "plain", "in_story")
 
     def __init__(self, tag: str, parent: Node | None, text: str = ""):
         self.tag, self.parent, self.text, self.children = tag, parent, text, []
-        self.dropped, self.density = False, 0.0
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
-
-
-def _names(value: str | None) -> set[str]:
-    """Words of a class or id: parted at punctuation and where capitals begin."""
-    return set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value or "").lower()))
-
-
-def _is_dropped(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    if tag in DROPPED_TAGS or (tag == "header" and not in_article):
-        return True
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role") in DROPPED_ROLES:
-        return True
-    if tag in ("html", "body", "article", "main"):
-        return False
-    names = _names(attributes.get("class")) | _names(attributes.get("id"))
-    return bool(names & DROPPED_NAMES) or ("header" in names and not in_article)
+        self.dropped, self.density = 0.0, 0.0  # dropped: the share of text above which it stays, 0 if it stays anyway
+        self.chars = self.tags = self.link_chars = self.link_tags = self.plain = 0
+        self.in_story = tag in ("article", "main") or (parent is not None and parent.in_story)
+
+
+@lru_cache(maxsize=10_000)
+def _names(value: str) -> frozenset[str]:
+    """Names in a class or id by which elements are dropped. A class counts as a whole:
+    "no-sidebar" is no sidebar."""
+    found = set()
+    for name in value.split():
+        # Words are parted at punctuation and where capitals begin.
+        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+        if words <= DROPPED_NAMES | LONG_NAMES | BESIDE:
+            found |= words - BESIDE
+    return frozenset(found)
+
+
+def _dropped(tag: str, attributes: dict[str, str | None], in_story: bool) -> float:
+    """Share of the page's text above which the element stays; 0 if it stays anyway."""
+    if tag in UNREAD_TAGS:
+        return NEVER
+    names = frozenset()
+    if tag not in ("html", "body", "article", "main"):
+        names = _names(attributes.get("class") or "") | _names(attributes.get("id") or "")
+    if tag in DROPPED_TAGS or attributes.get("role") in DROPPED_ROLES or names & LONG_NAMES:
+        return NEARLY_ALL
+    if (tag == "header" and not in_story) or names - ({"header"} if in_story else set()):
+        return MOST
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
+        return MOST
+    return 0.0
 
 
 class _Tree(HTMLParser):
@@ -93,8 +123,7 @@ class _Tree(HTMLParser):
         if tag in CLOSES:
             self._end_any(CLOSES[tag])
         node = Node(tag, self.at)
-        # Only whether an article is open matters for headers.
-        node.dropped = _is_dropped(tag, dict(attrs), self._inside("article"))
+        node.dropped = _dropped(tag, dict(attrs), self.at.in_story)
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -108,12 +137,6 @@ class _Tree(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.at.children.append(Node("", self.at, data))
 
-    def _inside(self, tag: str) -> bool:
-        node = self.at
-        while node and node.tag != tag:
-            node = node.parent
-        return node is not None
-
     def _end(self, tag: str, stops: frozenset[str]) -> None:
         """Closes the innermost open ``tag``, unless an element in ``stops`` stands between."""
         node = self.at
@@ -131,22 +154,36 @@ class _Tree(HTMLParser):
             self.at = outermost.parent
 
 
-def _ordered(root: Node) -> list[Node]:
-    """All elements and texts below ``root`` that are not dropped, parents first."""
+def _ordered(root: Node, least: float = 0.0) -> list[Node]:
+    """All elements and texts below ``root`` that are not dropped, or stay above a share
+    of at most ``least``, parents first."""
     found, waiting = [], [root]
     while waiting:
         node = waiting.pop()
-        if not node.dropped:
+        if node.dropped <= least:
             found.append(node)
             waiting.extend(reversed(node.children))
     return found
 
 
-def _measure(nodes: list[Node]) -> None:
-    """Density of every element: characters per tag, adjusted for links."""
+def _keep_wrappers(body: Node) -> None:
+    """Keeps the elements that hold too much of the text to be dropped."""
+    nodes = _ordered(body, NEARLY_ALL)
     for node in reversed(nodes):
         if node.text:
-            node.chars = len("".join(node.text.split()))
+            node.chars = node.plain = len("".join(node.text.split()))
+        elif node.tag == "a":
+            node.plain = 0
+        if node is not body:
+            node.parent.plain += node.plain
+    for node in nodes:
+        if node.plain > node.dropped * body.plain:
+            node.dropped = 0.0
+
+
+def _measure(nodes: list[Node]) -> None:
+    """Density of every element: characters per tag, adjusted for links. Texts have their characters."""
+    for node in reversed(nodes):
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         if node.parent:
@@ -217,8 +254,8 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
-    nodes = _ordered(tree.root)
-    body = next((n for n in nodes if n.tag == "body"), tree.root)
+    body = next((n for n in _ordered(tree.root, NEARLY_ALL) if n.tag == "body"), tree.root)
+    _keep_wrappers(body)
     nodes = _ordered(body)
     if not nodes:
         return ""

@@ -26,6 +26,13 @@ PAGES = {
     # A headline beside the article, and a story told in several articles.
     f"<body><main><h1>Far away</h1><article><p>{STORY}</p><p>{STORY}</p></article><article><p>{STORY}</p></article></main></body>":
         f"Far away\n{STORY.strip()}\n{STORY.strip()}\n{STORY.strip()}",
+    # Wrappers around the whole page: a form, and classes that only mention a sidebar or are one by name.
+    f"""<body><form id="form1" action="/"><input type="hidden"><div class="site has-sidebar"><div class="content no-sidebar">
+    <div class="widget"><h1>Far away</h1><p>{STORY}</p><p>{STORY}</p><select><option>one</select><button>Go</button></div></div>
+    <div class="sidebar">{STORY}</div></div></form></body>""": f"Far away\n{STORY.strip()}\n{STORY.strip()}",
+    # Comments that are longer than the story.
+    f"<body><div><h1>Far away</h1><p>{STORY}</p></div><div class='comment-list'>{f'<p>{STORY}</p>' * 5}</div></body>":
+        f"Far away\n{STORY.strip()}",
     "just text &eacute;": "just text é",
     "<nav><a>Home</a></nav>": "",
     "": "",
