@@ -1,7 +1,7 @@
 """License notices in texts: an exact set-similarity join of text blocks with templates.
 
-A block is a line, cut into overlapping runs of 64 words. A template is found where a
-block holds enough of its distinct words (containment). Template words are ordered by
+Blocks are overlapping runs of 64 words over the whole text, since notices are often
+wrapped over several lines. A template is found where a block holds enough of its distinct words (containment). Template words are ordered by
 how often the whole corpus has them. If enough of a template is in a block, one of the
 template's few rarest words must be (prefix filter), the block must hold as many
 template words as the match needs (length filter), and enough of them must stand from
@@ -87,11 +87,7 @@ def _blocks(words: Words, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     """(ranks, first, start): the sorted distinct template words of every block that has
     any, as ranks with the index of each block's first, and the block's first word."""
     places, numbers = _template_hits(words)
-    breaks = np.flatnonzero(words.data == 10)
-    line = np.searchsorted(breaks, words.starts) + np.repeat(np.arange(len(words.counts)), words.counts)
-    begins = np.ones(len(line), dtype=bool)
-    begins[1:] = line[1:] != line[:-1]
-    start = np.flatnonzero(begins)[np.cumsum(begins)[places] - 1]
+    start = words.first[np.searchsorted(words.first, places, side="right") - 1]
     step = BLOCK_WORDS // 2
     half = (places - start) // step
     # A word lies in the block that starts with its half and in the one before.

@@ -35,19 +35,29 @@ def test_license_names_and_notices(spark):
         assert r["_n_words"] == len(words)
         assert sorted((p.start, p.label) for p in r["_phrases"]) == expected
         # Every block that holds enough of a template, compared without filters.
-        blocks, at = set(), 0
-        for line in lower(r.text).split("\n"):
-            own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line)
-            for start in range(0, len(own), 32):
-                for label, template in licenses.TEMPLATES:
-                    need = set(re.findall(r"[a-z0-9]+", template.lower()))
-                    if 100 * len(need & set(own[start : start + 64])) >= 90 * len(need):
-                        blocks.add((at + start, label))
-            at += len(own)
+        blocks = set()
+        for start in range(0, len(words), 32):
+            for label, template in licenses.TEMPLATES:
+                need = set(re.findall(r"[a-z0-9]+", template.lower()))
+                if 100 * len(need & set(words[start : start + 64])) >= 90 * len(need):
+                    blocks.add((start, label))
         assert {(n.start, n.label) for n in r["_notices"]} == blocks
     assert licenses.license_notices(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_wrapped_license_notices(spark):
+    bsd = """# Copyright (c) The Authors. All rights reserved.
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction"""
+    before = "word " * 45  # a notice may begin anywhere in a block
+    rows = [(i, t, "x", 1) for i, t in enumerate([bsd, mit, before + bsd, f"{before}\n{mit}"])]
+    found = licenses.license_notices(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: {n.label for n in r["_notices"]} for r in found} == {0: {"bsd"}, 1: {"mit"}, 2: {"bsd"}, 3: {"mit"}}
+
+
 def test_quality_counts(spark):
     rng = random.Random(8)
     prose = " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(900))
