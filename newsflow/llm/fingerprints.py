@@ -3,7 +3,9 @@
 A sketch keeps every shingle hash below a fixed fraction of the hash range. Whether
 a shingle is kept depends on the shingle alone, so sketches of parts merge into that
 of the whole by union, and a short document's share in a long one can be estimated:
-of its kept hashes, so many are in the other sketch.
+of its kept hashes, so many are in the other sketch. The fraction is large, since short
+texts have few shingles. If all hashes of a text lie above it, the smallest is kept, so
+that different texts don't share an empty sketch.
 """
 
 from __future__ import annotations
@@ -20,27 +22,29 @@ from newsflow.llm.tables import documents
 from newsflow.llm.words import distinct_in_runs, word_slices
 
 SHINGLE_WORDS = 5
-# One in so many shingle hashes is kept.
-SCALE = 8
+# Share of the shingle hashes that is kept.
+KEPT = 7 / 8
 _FIRST = -(2**63)  # stands for a null doc_id
-_LIMIT = np.uint64(2**64 // SCALE - 1)
+_LIMIT = np.uint64(int(2**64 * KEPT) - 1)
 
 
 def sketches(texts: pa.Array) -> list[np.ndarray]:
     """Sorted kept shingle hashes of each text; words are lower-cased and parted at white space."""
     found = []
     for _, words in word_slices(texts, lower=True):
-        hashes, first = words.shingles(SHINGLE_WORDS)
-        kept = hashes <= _LIMIT
-        first = np.concatenate(([0], np.cumsum(kept)))[first]
-        hashes, first = distinct_in_runs(hashes[kept], first)
-        found += np.split(hashes, first[1:-1])
+        hashes, first = distinct_in_runs(*words.shingles(SHINGLE_WORDS))
+        found += map(_kept, np.split(hashes, first[1:-1]))
     return found
 
 
+def _kept(hashes: np.ndarray) -> np.ndarray:
+    """Those of a text's sorted hashes that its sketch has."""
+    return hashes[: max(int(np.searchsorted(hashes, _LIMIT, side="right")), 1)]
+
+
 def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Sketch of two texts' shingles together."""
-    return np.union1d(a, b)
+    return _kept(np.union1d(a, b))
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
@@ -50,7 +54,7 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated Jaccard similarity; 0 if both sketches are empty."""
-    union = len(merged(a, b))
+    union = len(np.union1d(a, b))
     return len(np.intersect1d(a, b, assume_unique=True)) / union if union else 0.0
 
 
@@ -104,8 +108,8 @@ def compared_with_next(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     Documents are split into ranges of doc_id that are sorted and read each in one
     task; the first document of a range is also sent to the end of the range before,
     and the first of all follows the last. Null texts are empty; a null doc_id comes
-    first; rows of the same doc_id are ordered by text. Texts without words, and most
-    of very few, have an empty fingerprint, which is like nothing but an equal text.
+    first; rows of the same doc_id are ordered by text. Texts without words have an
+    empty fingerprint, which is like nothing but an equal text.
     Other columns are not read.
     """
     spark = docs.sparkSession

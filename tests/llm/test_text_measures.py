@@ -88,6 +88,24 @@ def test_sketches_estimate_and_merge():
     assert (fingerprints.merged(short, rest) == whole).all()
 
 
+def test_short_texts_have_telling_sketches():
+    rng = random.Random(3)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    texts = [" ".join(word() for _ in range(1 + i % 12)) for i in range(600)]
+    sketches = fingerprints.sketches(pa.array(texts))
+    assert len({s.tobytes() for s in sketches}) == len(set(texts)) and all(map(len, sketches))
+    for a, b in zip(sketches[:-1], sketches[1:], strict=True):
+        both = fingerprints.merged(a, b)
+        assert len(both) and (both == fingerprints.merged(b, a)).all() and (fingerprints.merged(both, a) == both).all()
+    # Texts of 40 words whose last 10 were replaced, against their exact similarity.
+    for _ in range(200):
+        own = [word() for _ in range(50)]
+        pair = own[:40], own[:30] + own[40:]
+        exact = [{tuple(p[i : i + 5]) for i in range(36)} for p in pair]
+        found = fingerprints.likeness(*fingerprints.sketches(pa.array([" ".join(p) for p in pair])))
+        assert abs(found - len(exact[0] & exact[1]) / len(exact[0] | exact[1])) < 0.15
+
+
 def test_next_documents_and_edits(spark):
     rng = random.Random(6)
     texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(rng.randrange(90))) for _ in range(60)]
