@@ -81,7 +81,7 @@ def _pieces(path: str, size: int, with_ids: bool):
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = encoder.encode(text or "") + end
+                ids = encoder.encode_with_added(text or "") + end
                 # The first piece takes what does not fill a sequence.
                 start, stop = 0, len(ids) // 4 % size or size
                 piece = 0

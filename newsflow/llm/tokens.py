@@ -35,18 +35,22 @@ def _bytes_of_letters() -> dict[str, int]:
 class TextEncoder:
     """Encodes texts and remembers the ids of recent words, as most words recur.
 
-    Strings that name special tokens are ordinary text here.
+    Strings that name the vocabulary's added tokens, such as an end of text, are ordinary
+    text for :meth:`encode` and those tokens for :meth:`encode_with_added`.
     """
 
     def __init__(self, path: str):
         tokenizer, letters = Tokenizer.from_file(path), _bytes_of_letters()
-        special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
-        vocabulary = {k: v for k, v in tokenizer.get_vocab().items() if k not in special}
+        added = {t.content: number for number, t in tokenizer.get_added_tokens_decoder().items()}
+        vocabulary = {k: v for k, v in tokenizer.get_vocab().items() if k not in added}
         ranks = {bytes(letters[c] for c in token): number for token, number in vocabulary.items()}
         self.size = tokenizer.get_vocab_size()
-        self._bpe = tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._bpe = tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=added)
         self._split = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
         self._known: dict[str, bytes] = {}
+        self._added = {token: np.array([number], dtype="<u4").tobytes() for token, number in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self._split_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
@@ -58,6 +62,11 @@ class TextEncoder:
                 known[part] = np.array(self._bpe.encode_ordinary(part), dtype="<u4").tobytes()
         return b"".join([known[part] for part in parts])
 
+    def encode_with_added(self, text: str) -> bytes:
+        """As :meth:`encode`, but added tokens named in the text get their own ids."""
+        parts = self._split_added(text)
+        return b"".join([self._added[part] if i % 2 else self.encode(part) for i, part in enumerate(parts)])
+
     def decode(self, ids: Iterable[int]) -> str:
         return self._bpe.decode_bytes(list(ids)).decode()
 

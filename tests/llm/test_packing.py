@@ -17,14 +17,15 @@ ODD = ["", " ", "a   b  c\n\n d  \n", "it's  'll ok.\x1c\x1d e", "<|endoftext|>
 
 
 def test_ids_equal_the_tokenizers_library():
-    tokenizer = Tokenizer.from_file(vocabulary_path())
-    tokenizer.encode_special_tokens = True
+    tokenizer, plain = Tokenizer.from_file(vocabulary_path()), Tokenizer.from_file(vocabulary_path())
+    plain.encode_special_tokens = True
     encoder, rng = text_encoder(vocabulary_path()), random.Random(1)
-    texts = ODD + ["".join(rng.choices("ab .,'s\n\t \xe91\xa0\u3000\u2028\x1c\u6f22", k=60)) for _ in range(400)]
+    texts = ODD + ["a <|endoftext|><|endoftext|>\n b<|endoftext|>", "<|endoftext |>"] + ["".join(rng.choices("ab .,'s\n\t \xe91\xa0\u3000\u2028\x1c\u6f22", k=60)) for _ in range(400)]
     for text in texts:
-        ids = np.frombuffer(encoder.encode(text), dtype="<u4").tolist()
-        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
-        assert encoder.decode(ids) == text
+        for encode, library in ((encoder.encode_with_added, tokenizer), (encoder.encode, plain)):
+            ids = np.frombuffer(encode(text), dtype="<u4").tolist()
+            assert ids == library.encode(text, add_special_tokens=False).ids
+            assert encoder.decode(ids) == text
 
 
 @pytest.mark.parametrize("rule", ["residual", "dot"])
@@ -57,7 +58,7 @@ def test_all_tokens_are_packed_once(spark, monkeypatch):
     for doc_id, text, _ in rows[: len(texts)]:
         if doc_id != 5:
             pieces = sorted(found[doc_id])
-            assert b"".join(p[2] for p in pieces) == encoder.encode(text or "") + bytes(4)
+            assert b"".join(p[2] for p in pieces) == encoder.encode_with_added(text or "") + bytes(4)
             assert [p[0] for p in pieces] == list(range(len(pieces))) and all(len(p[2]) == 8192 for p in pieces[1:])
     assert len(found[5]) == 3 and len(found[None]) == 1
     for own in sequences.values():
