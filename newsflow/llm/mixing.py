@@ -31,7 +31,8 @@ WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MOST_PASSES = 2
 BLOCK_WORDS = 100_000
-BLOCKS_PER_SHARD = 100
+# A shard is shuffled in one task: about 20 MB of text.
+BLOCKS_PER_SHARD = 32
 SEED = 17
 
 
@@ -174,11 +175,12 @@ def mixing_plan(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix: ``docs``' columns, one row for each copy taken, shard by shard, each shard shuffled."""
+    """The mix: ``docs``' columns, one row for each copy taken, each shard shuffled in a partition of its own."""
     copies = mixing_plan(docs).withColumn("_use", F.explode("_uses"))
+    shards = copies.agg(F.max("_use.shard")).first()[0] or 0
     return (
-        copies.repartition(F.col("_use.shard"))
-        .sortWithinPartitions("_use.shard", F.xxhash64("_order", "_use.copy"))
+        copies.repartitionById(shards + 1, F.col("_use.shard").cast("int"))
+        .sortWithinPartitions(F.xxhash64("_order", "_use.copy"))
         .select(*docs.columns)
     )
 
