@@ -418,10 +418,10 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     ids = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     chosen = placed.where("group IS NOT NULL").groupBy("group").agg(F.min(ids).alias("_kept")).select("_kept._id", "_kept._key")
     blank = placed.where("group IS NULL").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     kept = chosen.unionByName(blank)
-    same = keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_text"] == kept["_key"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    same = keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_text_key"] == kept["_key"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

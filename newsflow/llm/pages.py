@@ -9,9 +9,10 @@ path. Article and main elements count like any other, since teasers are often ar
 too; they only decide between equal scores.
 
 Elements that are no article text by their tag, role or class name are left out first,
-unless they hold most of the page's text outside links: then they are wrappers around the
-page. Comments, footers, advertisements and cookie notices can be longer than the story,
-so they stay only where there is hardly any other text.
+however long they are: comments and related posts often outweigh the story. Such a name may
+also belong to a wrapper around the page. That shows by what is left without the element:
+next to nothing. Comments, footers, advertisements and cookie notices count as wrappers
+only if the page's article, main element or title is inside them.
 """
 
 from __future__ import annotations
@@ -57,8 +58,8 @@ DROPPED_NAMES = frozenset(
     "sidebar side aside widget header masthead discussion replies share sharing social related recommended newsletter "
     "subscribe subscription signup login search pagination pager toolbar skip".split()
 )
-# Names of texts that are often longer than the story.
-LONG_NAMES = frozenset(
+# Names that hardly ever stand for a wrapper around the story.
+STRICT_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored comment comments disqus respond cookie cookies "
     "consent gdpr footer".split()
 )
@@ -67,20 +68,25 @@ BESIDE = frozenset(
     "area articles bar block box button buttons container form group inner item items link links list main outer page "
     "panel posts primary secondary section site slot stories top bottom wrap wrapper".split()
 )
-# Shares of the page's text outside links above which an element stays all the same.
-MOST, NEARLY_ALL, NEVER = 0.5, 0.95, math.inf
+# Why an element is left out: by a name that wrappers have too, by one that they hardly
+# ever have, or because it is never read.
+LOOSE, STRICT, UNREAD = 1, 2, 3
+# Characters outside links, such as a copyright line, that may stand beside a wrapper.
+BESIDE_WRAPPER = 40
 
 
 class Node:
     """An element, or a text with tag ``""``."""
 
-    __slots__ = ("tag", "children", "parent", "text", "chars", "tags", "link_chars", "link_tags", "density", "dropped", "plain", "in_story")
+    __slots__ = ("tag", "children", "parent", "text", "chars", "tags", "link_chars", "link_tags", "density", "dropped", "plain", "in_story", "has_story", "in_link")
 
     def __init__(self, tag: str, parent: Node | None, text: str = ""):
         self.tag, self.parent, self.text, self.children = tag, parent, text, []
-        self.dropped, self.density = 0.0, 0.0  # dropped: the share of text above which it stays, 0 if it stays anyway
+        self.dropped, self.density = 0, 0.0  # dropped: LOOSE, STRICT or UNREAD, 0 if it stays
         self.chars = self.tags = self.link_chars = self.link_tags = self.plain = 0
         self.in_story = tag in ("article", "main") or (parent is not None and parent.in_story)
+        self.in_link = tag == "a" or (parent is not None and parent.in_link)
+        self.has_story = False
 
 
 @lru_cache(maxsize=10_000)
@@ -91,25 +97,25 @@ def _names(value: str) -> frozenset[str]:
     for name in value.split():
         # Words are parted at punctuation and where capitals begin.
         words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
-        if words <= DROPPED_NAMES | LONG_NAMES | BESIDE:
+        if words <= DROPPED_NAMES | STRICT_NAMES | BESIDE:
             found |= words - BESIDE
     return frozenset(found)
 
 
-def _dropped(tag: str, attributes: dict[str, str | None], in_story: bool) -> float:
-    """Share of the page's text above which the element stays; 0 if it stays anyway."""
+def _dropped(tag: str, attributes: dict[str, str | None], in_story: bool) -> int:
+    """LOOSE, STRICT or UNREAD for an element to leave out, else 0."""
     if tag in UNREAD_TAGS:
-        return NEVER
+        return UNREAD
     names = frozenset()
     if tag not in ("html", "body", "article", "main"):
         names = _names(attributes.get("class") or "") | _names(attributes.get("id") or "")
-    if tag in DROPPED_TAGS or attributes.get("role") in DROPPED_ROLES or names & LONG_NAMES:
-        return NEARLY_ALL
+    if tag in DROPPED_TAGS or attributes.get("role") in DROPPED_ROLES or names & STRICT_NAMES:
+        return STRICT
     if (tag == "header" and not in_story) or names - ({"header"} if in_story else set()):
-        return MOST
+        return LOOSE
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return MOST
-    return 0.0
+        return LOOSE
+    return 0
 
 
 class _Tree(HTMLParser):
@@ -137,6 +143,10 @@ class _Tree(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.at.children.append(Node("", self.at, data))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![CDATA[`` are comments up to the next ``>``, as in browsers."""
+        return self.parse_bogus_comment(i, 0)
+
     def _end(self, tag: str, stops: frozenset[str]) -> None:
         """Closes the innermost open ``tag``, unless an element in ``stops`` stands between."""
         node = self.at
@@ -154,31 +164,38 @@ class _Tree(HTMLParser):
             self.at = outermost.parent
 
 
-def _ordered(root: Node, least: float = 0.0) -> list[Node]:
-    """All elements and texts below ``root`` that are not dropped, or stay above a share
-    of at most ``least``, parents first."""
+def _ordered(root: Node, most: int = 0) -> list[Node]:
+    """All elements and texts below ``root``, parents first, without those dropped for a
+    reason above ``most``."""
     found, waiting = [], [root]
     while waiting:
         node = waiting.pop()
-        if node.dropped <= least:
+        if node.dropped <= most:
             found.append(node)
             waiting.extend(reversed(node.children))
     return found
 
 
 def _keep_wrappers(body: Node) -> None:
-    """Keeps the elements that hold too much of the text to be dropped."""
-    nodes = _ordered(body, NEARLY_ALL)
+    """Keeps dropped elements without which next to nothing would be left to read."""
+    nodes = _ordered(body, STRICT)
     for node in reversed(nodes):
         if node.text:
             node.chars = node.plain = len("".join(node.text.split()))
         elif node.tag == "a":
             node.plain = 0
+        node.has_story |= node.tag in ("article", "main", "h1")
         if node is not body:
             node.parent.plain += node.plain
-    for node in nodes:
-        if node.plain > node.dropped * body.plain:
-            node.dropped = 0.0
+            node.parent.has_story |= node.has_story
+    while True:
+        kept = _ordered(body)
+        left = sum(n.plain for n in kept if n.text and not n.in_link)
+        outer = [c for n in kept for c in n.children if 0 < c.dropped < UNREAD and c.plain > left]
+        outer = [n for n in outer if n.dropped == LOOSE or n.has_story]
+        if left > BESIDE_WRAPPER or not outer or any(n.tag in ("article", "main") for n in kept):
+            return
+        max(outer, key=lambda n: (n.has_story, n.plain)).dropped = 0
 
 
 def _measure(nodes: list[Node]) -> None:
@@ -254,7 +271,7 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
-    body = next((n for n in _ordered(tree.root, NEARLY_ALL) if n.tag == "body"), tree.root)
+    body = next((n for n in _ordered(tree.root, STRICT) if n.tag == "body"), tree.root)
     _keep_wrappers(body)
     nodes = _ordered(body)
     if not nodes:
@@ -277,8 +294,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space.
     Null and empty pages, and pages of nothing but menus and the like, give an empty
     text. Broken markup is read as far as it goes; whole pages are read at any length.
-    Repeated rows stay, and other columns pass through.
+    Repeated rows stay, and other columns pass through, except that ``_text`` is replaced.
     """
+    pages = pages.drop("_text")
     schema = pages.withColumn("_text", F.lit("")).schema
     for field in schema:
         field.nullable = True

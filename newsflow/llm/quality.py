@@ -56,6 +56,8 @@ def _totals(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _repeated_lines(words: Words) -> np.ndarray:
     """Lines with a word that equal an earlier line of their text."""
+    if not len(words.data):
+        return np.zeros(len(words.counts), dtype=np.int64)
     starts = np.unique(np.concatenate((np.flatnonzero(words.data == 10) + 1, words.bounds[:-1])))
     starts = starts[starts < len(words.data)]
     ends = np.append(starts[1:], len(words.data)).astype(np.int64)

@@ -36,7 +36,7 @@ STRETCHES_PER_TASK = 20_000
 
 _REACH = PASSAGE_WORDS - ANCHOR_WORDS + 1  # sequences that start and end within a passage
 _LAST = 2**63 - 1  # stands for a null doc_id
-_KEY = ["_doc", "_text"]
+_KEY = ["_doc_key", "_text_key"]
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -76,8 +76,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = np.concatenate(([0], np.cumsum(joined(sizes, np.int64)))).astype(np.int32)
         yield pa.record_batch(
             {
-                "_doc": batch["_doc"],
-                "_text": batch["_text"],
+                "_doc_key": batch["_doc_key"],
+                "_text_key": batch["_text_key"],
                 "n_words": joined(counts, np.int64),
                 "words_key": joined(keys, np.uint64).view(np.int64),
                 "anchors": pa.ListArray.from_arrays(offsets, joined(anchors, np.uint64).view(np.int64)),
@@ -115,8 +115,8 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             take = pa.array(row + text[start])
             yield pa.record_batch(
                 {
-                    "_doc": batch["_doc"].take(take),
-                    "_text": batch["_text"].take(take),
+                    "_doc_key": batch["_doc_key"].take(take),
+                    "_text_key": batch["_text_key"].take(take),
                     "anchor": least[start].view(np.int64),
                     "start": place[start],
                     "words": pa.Array.from_buffers(
@@ -137,15 +137,15 @@ def _deep_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             prefixes, _ = words.windows(PASSAGE_WORDS)
             yield pa.record_batch(
                 {
-                    "_doc": batch["_doc"].take(take),
-                    "_text": batch["_text"].take(take),
+                    "_doc_key": batch["_doc_key"].take(take),
+                    "_text_key": batch["_text_key"].take(take),
                     "prefix": prefixes[kept].view(np.int64),
                     "start": place[kept],
                 }
             )
 
 
-_SPAN = "_doc long, _text long, start long, length long"
+_SPAN = "_doc_key long, _text_key long, start long, length long"
 
 
 def _named(*parts: np.ndarray) -> np.ndarray:
@@ -175,7 +175,7 @@ def _subtrees(table: pa.Table) -> pa.Table:
     stretch = np.repeat(np.arange(len(counts)), counts)
     within = np.arange(len(stretch)) - np.repeat(np.cumsum(counts) - counts, counts)
     nodes = deep_nodes(codes, (np.cumsum(sizes) - sizes)[stretch] + within)
-    docs = table["_doc"].to_numpy()[stretch]
+    docs = table["_doc_key"].to_numpy()[stretch]
     least = np.full(int(nodes.max()) + 1, _LAST, dtype=np.int64)
     np.minimum.at(least, nodes, docs)
     repeated = docs > least[nodes]
@@ -186,8 +186,8 @@ def _subtrees(table: pa.Table) -> pa.Table:
     take = stretch[first]
     return pa.table(
         {
-            "_doc": table["_doc"].to_numpy()[take],
-            "_text": table["_text"].to_numpy()[take],
+            "_doc_key": table["_doc_key"].to_numpy()[take],
+            "_text_key": table["_text_key"].to_numpy()[take],
             "start": table["start"].to_numpy()[take] + within[first],
             "length": np.diff(np.append(first, len(stretch))) + PASSAGE_WORDS - 1,
         }
@@ -195,7 +195,7 @@ def _subtrees(table: pa.Table) -> pa.Table:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({"_doc": F.coalesce("doc_id", F.lit(_LAST)), "_text": F.xxhash64("text")})
+    return docs.withColumns({"_doc_key": F.coalesce("doc_id", F.lit(_LAST)), "_text_key": F.xxhash64("text")})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -203,17 +203,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     document with a smaller doc_id has too; spans may overlap."""
     described = stored(
         docs.select(*_KEY, "text").mapInArrow(
-            _describe, "_doc long, _text long, n_words long, words_key long, anchors array<long>"
+            _describe, "_doc_key long, _text_key long, n_words long, words_key long, anchors array<long>"
         ),
         "passage-anchors",
     ).where(F.col("n_words") >= PASSAGE_WORDS)
     # Of equal texts only those of the smallest document stay; the others are repeats as a whole.
-    first = described.groupBy("words_key").agg(F.min("_doc").alias("_first"))
+    first = described.groupBy("words_key").agg(F.min("_doc_key").alias("_first"))
     judged = described.join(first, "words_key")
-    copies = judged.where("_doc > _first").select(*_KEY, F.lit(0).cast("long").alias("start"), F.col("n_words").alias("length"))
-    held = judged.where("_doc = _first").select(*_KEY, F.explode("anchors").alias("anchor"))
+    copies = judged.where("_doc_key > _first").select(*_KEY, F.lit(0).cast("long").alias("start"), F.col("n_words").alias("length"))
+    held = judged.where("_doc_key = _first").select(*_KEY, F.explode("anchors").alias("anchor"))
     shared = stored(
-        held.groupBy("anchor").agg(F.min("_doc").alias("_min"), F.max("_doc").alias("_max"), F.count("*").alias("held"))
+        held.groupBy("anchor").agg(F.min("_doc_key").alias("_min"), F.max("_doc_key").alias("_max"), F.count("*").alias("held"))
         .where("_min < _max").select("anchor", "held"),
         "shared-anchors",
     )
@@ -227,14 +227,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     parts = max(1, -(-stretches // STRETCHES_PER_TASK))
     spans = (
         texts.select(*_KEY, "text", "anchors")
-        .mapInArrow(_stretches, "_doc long, _text long, anchor long, start long, words binary")
+        .mapInArrow(_stretches, "_doc_key long, _text_key long, anchor long, start long, words binary")
         .groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInArrow(_subtrees, _SPAN)
     )
     suffixes = texts.where(F.size("frequent") > 0).select(*_KEY, "text", "frequent").mapInArrow(
-        _deep_suffixes, "_doc long, _text long, prefix long, start long"
+        _deep_suffixes, "_doc_key long, _text_key long, prefix long, start long"
     )
-    nodes = suffixes.groupBy("prefix").agg(F.min("_doc").alias("_first"))
-    deep = suffixes.join(nodes, "prefix").where("_doc > _first").select(
+    nodes = suffixes.groupBy("prefix").agg(F.min("_doc_key").alias("_first"))
+    deep = suffixes.join(nodes, "prefix").where("_doc_key > _first").select(
         *_KEY, "start", F.lit(PASSAGE_WORDS).cast("long").alias("length")
     )
     return copies.unionByName(spans).unionByName(deep)

@@ -234,8 +234,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Trains on at most TRAINING_ROWS labelled documents of each class whose id is not
     held out, and scores every whole text by its words alone. Null, empty and
-    wordless texts score as texts without any likely span. Other columns pass through.
+    wordless texts score as texts without any likely span. Other columns pass through,
+    except that the three new ones replace columns of the same name.
     """
+    docs = docs.drop("_score")
     rows, share = training_rows(docs, labels)
     model = train(rows["text"], rows["toxic"].to_numpy().astype(bool), share)
 

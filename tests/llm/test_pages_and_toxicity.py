@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from newsflow.llm.pages import main_text, page_texts
 from newsflow.llm.toxicity import toxicity_scores
@@ -33,6 +35,14 @@ PAGES = {
     # Comments that are longer than the story.
     f"<body><div><h1>Far away</h1><p>{STORY}</p></div><div class='comment-list'>{f'<p>{STORY}</p>' * 5}</div></body>":
         f"Far away\n{STORY.strip()}",
+    # Far more text in comments, or in longer related posts, than in a short story.
+    f"<body><article><h1>Far away</h1><p>{STORY}</p></article><section id='comments'>{f'<p>{STORY}</p>' * 60}</section></body>":
+        f"Far away\n{STORY.strip()}",
+    f"<body><div><h1>Far away</h1><p>It left orbit on Monday and is well, they say.</p></div><div class='related-posts'>{f'<p>{STORY}</p>' * 9}</div></body>":
+        "Far away\nIt left orbit on Monday and is well, they say.",
+    # A wrapper whose name is that of an advertisement, with the article inside.
+    f"<body><div class='sponsored'><article><p>{STORY}</p></article></div><footer>&copy; us</footer></body>": STORY.strip(),
+    "a <![foo[ b > c": "a c",
     "just text &eacute;": "just text é",
     "<nav><a>Home</a></nav>": "",
     "": "",
@@ -46,9 +56,18 @@ def test_main_text(html):
     assert main_text(html) == PAGES[html]
 
 
+@given(st.lists(st.sampled_from(
+    ["<", ">", "<!", "<![", "]]>", "<!--", "-->", "</", "/>", "<?", "&", "&#", "&#x110000;", "&amp", "CDATA[", "if", "!", "\0", "\"", "'", "=", " ",
+     "p", "div", "article", "<p>", "</p>", "<table>", "<td>", "</body>", "<script>", "</script>", "<a href=", "word "]
+), max_size=30))
+@settings(max_examples=1_000, deadline=None)
+def test_no_markup_raises(parts):
+    assert isinstance(main_text("".join(parts)), str)
+
+
 def test_pages_table(spark):
     rows = [(1, None, "t"), (2, "<p>a</p>", "t"), (2, "<p>a</p>", "t"), (None, "<div>" * 30_000 + "deep", None)]
-    found = page_texts(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
+    found = page_texts(spark.createDataFrame(rows, "page_id long, html string, _text string")).collect()
     assert sorted(r["_text"] for r in found) == ["", "a", "a", "deep"]
     assert page_texts(spark.createDataFrame([], "page_id long, html string")).count() == 0
 
