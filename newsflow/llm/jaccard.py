@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from newsflow.llm.tables import documents, stored
 from newsflow.llm.words import distinct_in_runs, run_hashes, word_slices
+from newsflow.llm.workers import frees_memory
 from newsflow.operators.similarity import connected_components
 
 SHINGLE_WORDS = 5
@@ -59,6 +60,7 @@ def _repeated(tokens: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]
     return values[often], counts[often]
 
 
+@frees_memory
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, keys, distinct = [], [], {}
@@ -230,7 +232,7 @@ def linkable_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(set_key, n, alone, tokens) of every distinct set that may be linked with another."""
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(1, -(-total // TOKENS_PER_TASK))
-    entries = docs.select("text").mapInArrow(_entries(parts, _common_tokens(sets)), _PACKED)
+    entries = docs.select("text").mapInArrow(frees_memory(_entries(parts, _common_tokens(sets))), _PACKED)
     counted = entries.groupBy("part").applyInArrow(_count(parts), _PACKED)
     return counted.groupBy("part").applyInArrow(
         _rare_prefixes, "set_key long, n long, alone long, tokens array<long>"

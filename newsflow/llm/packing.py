@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from newsflow.llm.tables import documents, stored
 from newsflow.llm.tokens import text_encoder, vocabulary_path
+from newsflow.llm.workers import frees_memory
 
 END_OF_DOCUMENT = 0
 SEQUENCE_TOKENS = 2048
@@ -102,7 +103,7 @@ def document_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKEN
     """Token pieces of every document: doc_id, piece, start, length, ids_crc32 and, if
     asked for, ids (little-endian unsigned 32-bit numbers)."""
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    return docs.select("doc_id", "text").mapInArrow(_pieces(vocabulary, size, with_ids), schema)
+    return docs.select("doc_id", "text").mapInArrow(frees_memory(_pieces(vocabulary, size, with_ids)), schema)
 
 
 def _pack_share(capacity: Capacity):

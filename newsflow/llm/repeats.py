@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from newsflow.llm.tables import documents, stored
 from newsflow.llm.words import Words, run_hashes, word_slices
+from newsflow.llm.workers import frees_memory
 
 PASSAGE_WORDS = 50
 ANCHOR_WORDS = 10
@@ -59,6 +60,7 @@ def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, place, least[first[text] + place]
 
 
+@frees_memory
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, keys, anchors, sizes = [], [], [], []
@@ -95,6 +97,7 @@ def _within(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
 
 
+@frees_memory
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of suffixes that share a sequence, each run as the 32-bit word hashes that its passages cover."""
     for batch in batches:
@@ -126,6 +129,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+@frees_memory
 def _deep_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Suffixes whose sequence is too frequent for one task, with the hash of all their 50 first words."""
     for batch in batches:
@@ -240,6 +244,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return copies.unionByName(spans).unionByName(deep)
 
 
+@frees_memory
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, totals, removed = [], [], []

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from newsflow.llm.tables import documents
 from newsflow.llm.words import ALPHANUMERIC, text_slices
+from newsflow.llm.workers import frees_memory
 from newsflow.sources.tables import read_table
 
 SPAN_WORDS = 3
@@ -248,7 +249,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     schema = docs.withColumn("_score", F.lit(0.0)).schema
     for field in schema:
         field.nullable = True
-    return docs.mapInArrow(score, schema).withColumns(
+    return docs.mapInArrow(frees_memory(score), schema).withColumns(
         {"_held_out": _held_out(), "_toxic": F.col("_score") >= THRESHOLD}
     )
 
