@@ -27,11 +27,11 @@ def catalog_names(catalog: DataFrame) -> DataFrame:
     return catalog.select(F.explode("news_sites").alias("name"))
 
 
-def new_members(dim: DataFrame, names: DataFrame, key: str = "source_id") -> DataFrame:
+def new_members(dim: DataFrame, names: DataFrame, key: str = "source_id", order=("name",)) -> DataFrame:
     """One row for each distinct non-null name the dimension lacks.
 
-    Names compare exactly. New rows get keys max(key)+1, +2, ... in code-point
-    order of name. New names are bounded by the catalog size, so numbering them
+    Names compare exactly. New rows get keys max(key)+1, +2, ... by the columns ``order``
+    of ``names``, by default in code-point order of name. New names are bounded by the catalog size, so numbering them
     in one ordered window is cheap.
     """
     fresh = (
@@ -41,7 +41,7 @@ def new_members(dim: DataFrame, names: DataFrame, key: str = "source_id") -> Dat
     )
     top = dim.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
     return fresh.select(
-        (top + F.row_number().over(Window.orderBy("name"))).cast("int").alias(key),
+        (top + F.row_number().over(Window.orderBy(*order))).cast("int").alias(key),
         "name",
     )
 

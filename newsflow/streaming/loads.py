@@ -1,39 +1,40 @@
-"""Streaming loads over the landing zone, one landed run per micro-batch.
+"""Streaming loads over the landing zone.
 
-Each function takes the landing folder (a run_id=<n> folder per landed run,
-marked as finished in run order), a folder for its state and outputs, and the stream checkpoint,
-runs every available batch, and returns its final result.
+Each function takes the landing folder, a folder for its outputs and the stream
+checkpoint, handles everything that landed since its last call, and returns the result
+so far. Results depend on the landed rows alone, not on how files are dealt into batches.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.functions.time import day_start
 from newsflow.operators import enrich as en
 from newsflow.operators import star
-from newsflow.operators.loads import fact_table
-from newsflow.operators.versions import first_landings, top_per_key
+from newsflow.operators.loads import DIM_TABLE, fact_table
+from newsflow.operators.versions import top_per_key
 from newsflow.sources.warehouse import TABLE_SCHEMAS
-from newsflow.streaming.batches import BatchTable, aggregate_files, run_to_end
+from newsflow.streaming.batches import BatchTable, first_rows, landed_files, run_available
 
 KEY = ("kind", "item_id")
+FACT_SOURCE = ("run_id", "news_site", "published_at", "updated_at", "title", "url", "summary")
+
+
+def _table(spark: SparkSession, path: str, columns: str) -> BatchTable:
+    return BatchTable(spark, path, spark.createDataFrame([], columns).schema)
 
 
 def page_counts(spark: SparkSession, landing: str, schema: T.StructType, state: str, checkpoint: str) -> DataFrame:
     """Running (kind, run_id) totals: distinct pages and rows landed."""
     page = ("kind", "run_id", "page_no")
-    pages = BatchTable(spark, f"{state}/pages", T.StructType([
-        T.StructField("kind", T.StringType()), T.StructField("run_id", T.LongType()),
-        T.StructField("page_no", T.IntegerType()), T.StructField("records", T.LongType()),
-    ]))
-    aggregate_files(
-        spark, landing, schema, lambda rows: rows.groupBy(*page).agg(F.count(F.lit(1)).alias("records")), pages, checkpoint
-    )
+    pages = _table(spark, f"{state}/pages", "kind string, run_id long, page_no int, records long")
+    counts = landed_files(spark, landing, schema).groupBy(*page).agg(F.count(F.lit(1)).alias("records"))
+    run_available(counts, pages.write, checkpoint)
     # Counts only grow: the largest one is the last.
     return pages.read().groupBy(*page).agg(F.max("records").alias("records")).groupBy("kind", "run_id").agg(
         F.count("page_no").alias("pages"), F.sum("records").cast("bigint").alias("records")
@@ -44,16 +45,12 @@ def item_versions(spark: SparkSession, landing: str, schema: T.StructType, state
     """Each item version (kind, item_id, updated_at) once, with the run and time it was first
     landed. Seen versions are kept in the stream's state; the order of files does not matter."""
     version = (*KEY, "updated_at")
-    out = BatchTable(spark, f"{state}/versions", T.StructType([
-        T.StructField("kind", T.StringType()), T.StructField("item_id", T.LongType()),
-        T.StructField("updated_at", T.TimestampNTZType()), T.StructField("first_run_id", T.LongType()),
-        T.StructField("first_fetched_at", T.TimestampNTZType()),
-    ]))
-
-    def first_landing(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*version).agg(F.min("run_id").alias("first_run_id"), F.min("fetched_at").alias("first_fetched_at"))
-
-    aggregate_files(spark, landing, schema, first_landing, out, checkpoint)
+    out = _table(
+        spark, f"{state}/versions",
+        "kind string, item_id long, updated_at timestamp_ntz, first_run_id long, first_fetched_at timestamp_ntz",
+    )
+    first = [F.min("run_id").alias("first_run_id"), F.min("fetched_at").alias("first_fetched_at")]
+    run_available(landed_files(spark, landing, schema).groupBy(*version).agg(*first), out.write, checkpoint)
     # Firsts only fall: the smallest ones are the last.
     return out.read().groupBy(*version).agg(
         F.min("first_run_id").alias("first_run_id"), F.min("first_fetched_at").alias("first_fetched_at")
@@ -65,100 +62,85 @@ def topic_windows(spark: SparkSession, landing: str, schema: T.StructType, state
     """New items per publication day and topic, dropping items later than the
     watermark.
 
-    Only an item's first landing counts. The watermark before a batch is the
-    latest publication time of all rows of earlier batches minus ``delay_days``;
-    a counted row published before it is dropped as late. The state kept per
-    batch is the items it landed, its latest publication time and its counts.
+    Only an item's first landing counts. The watermark of a run is the latest
+    publication time of all rows of earlier runs minus ``delay_days``; an item
+    published before the watermark of its run is dropped as late.
     """
-    rows = BatchTable(spark, f"{state}/windows", T.StructType([
-        T.StructField("part", T.StringType()), T.StructField("kind", T.StringType()),
-        T.StructField("item_id", T.LongType()), T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("topic_id", T.IntegerType()), T.StructField("items", T.LongType()),
-        T.StructField("max_published", T.TimestampNTZType()),
-    ]), compact_every=16)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = rows.read(before=batch_id)
-        horizon = earlier.where(F.col("part") == "max").agg(F.max("max_published")).scalar()
-        watermark = horizon - F.expr(f"INTERVAL {delay_days} DAYS")
-        seen = earlier.where(F.col("part") == "seen").select(*KEY)
-        first = first_landings(batch).join(seen, list(KEY), "left_anti")
-        counted = first.where(F.col("published_at").isNotNull()).where(
-            watermark.isNull() | (F.col("published_at") >= watermark)
-        )
-        tagged = en.with_topic(en.with_folded(counted, ("summary",)))
-        counts = tagged.groupBy(day_start(F.col("published_at")).alias("window_start"), "topic_id").agg(
-            F.count(F.lit(1)).alias("items")
-        ).select(F.lit("count").alias("part"), "window_start", "topic_id", "items")
-        landed = batch.select(*KEY).distinct().select(F.lit("seen").alias("part"), *KEY)
-        latest = batch.agg(F.max("published_at").alias("max_published")).select(
-            F.lit("max").alias("part"), "max_published"
-        )
-        rows.write(counts.unionByName(landed, allowMissingColumns=True)
-                   .unionByName(latest, allowMissingColumns=True), batch_id)
-
-    run_to_end(spark, landing, "run_id", schema, handle, checkpoint)
-    return rows.read().where(F.col("part") == "count").groupBy("window_start", "topic_id").agg(
-        F.sum("items").cast("bigint").alias("items")
+    items = _table(spark, f"{state}/items", "kind string, item_id long, run_id long, published_at timestamp_ntz, topic_id int")
+    latest = _table(spark, f"{state}/latest", "run_id long, latest timestamp_ntz")
+    landed = landed_files(spark, landing, schema)
+    first = first_rows(
+        landed, KEY, F.struct("fetched_at", "run_id", "page_no"), ("run_id", "published_at", "summary")
+    )
+    run_available(
+        first, lambda rows, batch: items.write(en.with_topic(en.with_folded(rows, ("summary",))), batch), f"{checkpoint}/items"
+    )
+    run_available(landed.groupBy("run_id").agg(F.max("published_at").alias("latest")), latest.write, f"{checkpoint}/latest")
+    # One row for each run, so that one task can go through them in order.
+    earlier = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    marks = latest.read().groupBy("run_id").agg(F.max("latest").alias("latest")).select(
+        "run_id", (F.max("latest").over(earlier) - F.expr(f"INTERVAL {delay_days} DAYS")).alias("watermark")
+    )
+    counted = _last_written(items).where(F.col("published_at").isNotNull()).join(marks, "run_id").where(
+        F.col("watermark").isNull() | (F.col("published_at") >= F.col("watermark"))
     )
+    return counted.groupBy(day_start(F.col("published_at")).alias("window_start"), "topic_id").agg(
+        F.count(F.lit(1)).alias("items")
+    )
+
+
+def _last_written(table: BatchTable, key: tuple[str, ...] = KEY) -> DataFrame:
+    """The row of each key that was written last."""
+    return top_per_key(table.read(), key, [F.col("batch_id").desc()]).drop("batch_id")
 
 
 def fact_loads(spark: SparkSession, landing: str, schema: T.StructType, state: str, checkpoint: str,
                site_lookup: DataFrame, stop_words: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Facts loaded run by run: an item is taken from the first run that lands it
+    """Facts loaded from landed runs: an item is taken from the first run that lands it
     (its latest version in that run) and never changed by later runs.
 
-    Each batch writes its rows of fact_article, fact_blog and fact_report, tables of
-    their own, and the items it landed, which later batches skip. Returns all three
-    as (kind, item_id, ...). The choice within a batch takes each item's
-    earliest run first, so it holds however many runs a batch carries.
+    The stream's state holds each item's chosen row, so a batch enriches only items that are
+    new. They are written to fact_article, fact_blog and fact_report. Files of one run may
+    arrive over several batches; if a later one brings a better row, the item is written
+    again and counts as written last. Returns all three tables as (kind, item_id, ...).
     """
     tables = {
-        kind: BatchTable(spark, f"{state}/{fact_table(kind)}", T.StructType(TABLE_SCHEMAS[fact_table(kind)].fields))
-        for kind in star.KINDS
+        kind: BatchTable(spark, f"{state}/{fact_table(kind)}", TABLE_SCHEMAS[fact_table(kind)]) for kind in star.KINDS
     }
-    seen_items = BatchTable(spark, f"{state}/seen_items", T.StructType([
-        T.StructField("kind", T.StringType()), T.StructField("item_id", T.LongType()),
-    ]), compact_every=16)
     enrich = en.Enricher(stop_words, gazetteer)
-    # The lookup is small and used by every batch: compute it once.
-    side = site_lookup.cache()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = seen_items.read(before=batch_id).select(*KEY)
-        chosen = top_per_key(
-            batch, KEY,
-            [F.col("run_id").asc(), F.col("updated_at").desc_nulls_last(), F.col("fetched_at").desc(),
-             F.col("page_no").desc()],
-        ).join(seen, list(KEY), "left_anti")
-        facts = enrich(star.lookup_source(chosen, side)).persist()
+    sites = site_lookup.withColumnRenamed("name", "news_site")
+    # Earliest run first, then the latest version; an unknown time is the oldest.
+    late = lambda column: F.coalesce(-F.unix_micros(F.col(column).cast("timestamp")), F.lit(2**63 - 1))
+    order = F.struct("run_id", late("updated_at").alias("u"), late("fetched_at").alias("f"), (-F.col("page_no")).alias("p"))
+
+    def write(rows: DataFrame, batch: int) -> None:
+        # An item of an unknown site is no fact; its row without a key takes the place of one written before.
+        facts = enrich(rows.join(sites, "news_site", "left")).persist()
         for kind, table in tables.items():
-            table.write(star.to_fact(facts.where(F.col("kind") == kind), kind), batch_id)
+            table.write(star.to_fact(facts.where(F.col("kind") == kind), kind), batch)
         facts.unpersist()
-        seen_items.write(batch.select(*KEY).distinct(), batch_id)
 
-    run_to_end(spark, landing, "run_id", schema, handle, checkpoint)
+    run_available(first_rows(landed_files(spark, landing, schema), KEY, order, FACT_SOURCE), write, checkpoint)
     parts = [
-        table.read().select(F.lit(kind).alias("kind"), F.col(star.id_column(kind)).alias("item_id"), *star.FACT_COLUMNS)
+        _last_written(table, (star.id_column(kind),)).where(F.col("source_id").isNotNull()).select(
+            F.lit(kind).alias("kind"), F.col(star.id_column(kind)).alias("item_id"), *star.FACT_COLUMNS
+        )
         for kind, table in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def site_dimension(spark: SparkSession, snapshots: str, schema: T.StructType, state: str, checkpoint: str,
-                   dim: DataFrame) -> DataFrame:
-    """The site dimension maintained from a stream of catalog snapshots: each
-    batch's names the dimension lacks get keys after its current maximum, in
-    code-point order."""
-    added = BatchTable(spark, f"{state}/added", T.StructType([
-        T.StructField("source_id", T.IntegerType()), T.StructField("name", T.StringType()),
-    ]), compact_every=16)
-    base = dim.select("source_id", "name")
+def site_dimension(spark: SparkSession, snapshots: str, schema: T.StructType, store, checkpoint: str) -> DataFrame:
+    """The site dimension of the warehouse ``store`` maintained from a stream of catalog snapshots.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current = base.unionByName(added.read(before=batch_id).drop("batch_id"))
-        added.write(star.new_members(current, star.catalog_names(batch)), batch_id)
+    Names that the dimension lacks get keys after its maximum, snapshot by snapshot in order of
+    fetched_at and snapshot_id, in code-point order within one. A repeated batch finds its
+    names in the dimension and adds nothing."""
 
-    run_to_end(spark, snapshots, "snapshot_id", schema, handle, checkpoint)
-    return base.unionByName(added.read().drop("batch_id"))
+    def extend(rows: DataFrame, batch: int) -> None:
+        listed = rows.select("fetched_at", "snapshot_id", F.explode("news_sites").alias("name"))
+        first = listed.groupBy("name").agg(F.min(F.struct("fetched_at", "snapshot_id")).alias("listed"))
+        store.append(star.new_members(store.read(DIM_TABLE), first, order=("listed", "name")), DIM_TABLE)
 
+    run_available(landed_files(spark, snapshots, schema), extend, checkpoint)
+    return store.read(DIM_TABLE)

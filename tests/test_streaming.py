@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from newsflow.operators import star
 from newsflow.operators.enrich import enrich
+from newsflow.operators.loads import setup_star
 from newsflow.operators.versions import latest_versions
 from newsflow.plans.inputs import Inputs
 from newsflow.session import scratch_dir
-from newsflow.streaming import loads
-from newsflow.streaming.batches import BatchTable, mark_finished
+from newsflow.sources.warehouse import ParquetStore
+from newsflow.streaming import batches, loads
+from newsflow.streaming.batches import BatchTable
 
 
 def _land(spark, items, folder, runs):
     for run in runs:
-        # Several files, which still make one batch.
         items.where(F.col("run_id") == run).repartition(3).write.parquet(f"{folder}/run_id={run}")
-        mark_finished(spark, folder, "run_id", run)
 
 
 def test_page_counts_and_versions_survive_restart(spark, small_dir):
@@ -68,11 +71,46 @@ def test_incremental_facts_equal_batch_for_single_run_items(spark, small_dir):
     assert facts.groupBy("kind", "item_id").count().where("count > 1").count() == 0
 
 
-def test_replayed_batch_after_compaction_changes_nothing(spark):
-    table = BatchTable(spark, scratch_dir(spark, "test_replay"), spark.range(0).schema, compact_every=2)
-    rows = lambda: sorted(r.id for r in table.read().collect())
-    for batch in range(4):
+@pytest.mark.parametrize("files", [10_000, 2])
+def test_first_rows_do_not_depend_on_batches(spark, monkeypatch, files):
+    """Restarts, runs split over batches, late files of an early run, and repeated rows."""
+    monkeypatch.setattr(batches, "FILES_PER_BATCH", files)
+    day = lambda n: dt.datetime(2025, 7, n)
+    row = lambda item, run, page, updated, site="A": (
+        "article", item, run, page, day(run), f"title {item} {run} {page}", "u", site, "A rocket launch", day(run), updated)
+    first = [row(1, 1, 1, day(1)), row(1, 1, 2, day(2)), row(1, 1, 2, day(2)), row(2, 1, 1, None), row(3, 1, 1, day(1), None)]
+    later = [row(1, 2, 1, day(9)), row(2, 2, 1, day(9)), row(3, 2, 1, day(9)), row(4, 2, 1, day(3)), row(5, 3, 1, day(3), "B")]
+    # A page of the first run that comes last brings a later version of item 2.
+    late = [row(2, 1, 3, day(2)), row(4, 3, 1, day(9))]
+    schema = ("kind string, item_id long, run_id long, page_no int, fetched_at timestamp_ntz, title string, url string, "
+              "news_site string, summary string, published_at timestamp_ntz, updated_at timestamp_ntz")
+    folder, root = scratch_dir(spark, "test_landing_order"), scratch_dir(spark, "test_stream_order")
+    sites = spark.createDataFrame([("A", 7)], "name string, source_id int")
+    stops, names = spark.createDataFrame([], "word string"), spark.createDataFrame([], "name string, entity_type string")
+    for rows in (first, later, late, []):
+        if rows:
+            spark.createDataFrame(rows, schema).repartition(3).write.mode("append").parquet(folder)
+        facts = loads.fact_loads(spark, folder, spark.createDataFrame([], schema).schema, f"{root}/s", f"{root}/c", sites, stops, names)
+    assert sorted((r.item_id, r.title) for r in facts.collect()) == [(1, "title 1 1 2"), (2, "title 2 1 3"), (4, "title 4 2 1")]
+
+
+def test_site_keys_follow_snapshots_and_repeats_add_nothing(spark):
+    store = ParquetStore(spark, scratch_dir(spark, "test_dim"))
+    setup_star(spark, store, seed_dim=spark.createDataFrame([(5, "old")], "source_id int, name string"))
+    schema = "snapshot_id long, fetched_at timestamp_ntz, news_sites array<string>"
+    folder, root = scratch_dir(spark, "test_snapshots"), scratch_dir(spark, "test_snapshots_ck")
+    parts = [[(2, dt.datetime(2025, 7, 2), ["b", "a", None]), (1, dt.datetime(2025, 7, 1), ["z", "old"]), (3, None, None)],
+             [(4, dt.datetime(2025, 7, 3), ["a", "aa"]), (5, dt.datetime(2025, 7, 4), [])]]
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(folder)
+        for checkpoint in (f"{root}/kept", f"{root}/lost-{i}"):  # the second reads all snapshots anew
+            dim = loads.site_dimension(spark, folder, spark.createDataFrame([], schema).schema, store, checkpoint)
+    assert sorted(map(tuple, dim.collect())) == [(5, "old"), (6, "z"), (7, "a"), (8, "b"), (9, "aa")]
+
+
+def test_replayed_batch_replaces_its_rows(spark):
+    table = BatchTable(spark, scratch_dir(spark, "test_replay"), spark.range(0).schema)
+    assert table.read().count() == 0
+    for batch in (0, 1, 1):
         table.write(spark.range(batch, batch + 1), batch)
-    assert rows() == [0, 1, 2, 3]
-    table.write(spark.range(3, 4), 3)
-    assert rows() == [0, 1, 2, 3]
+    assert sorted(r.id for r in table.read().collect()) == [0, 1]
