@@ -10,6 +10,12 @@ expression; the caller can choose a join instead (:func:`with_entities`).
 
 from __future__ import annotations
 
+import sys
+import uuid
+from collections.abc import Callable, Iterator
+from types import ModuleType
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +77,42 @@ def with_entities(df: DataFrame, gazetteer: DataFrame, text_col: str = "summary"
     return df.withColumn(out, entity_matcher(gazetteer)(F.col(text_col)))
 
 
+Tagger = Callable[[str], list[tuple[str, str]]]
+_HELD = "newsflow_tagger_in_use"
+
+
+def _loaded_tagger(load: str, make_tagger: Callable[[], Tagger]) -> Tagger:
+    """The tagger of ``load`` in this worker process, made at first use.
+
+    This package travels to workers by value, so its own variables last for one task. The
+    process's table of modules lasts as long as the worker."""
+    held = sys.modules.setdefault(_HELD, ModuleType(_HELD))
+    if getattr(held, "load", None) != load:
+        held.tagger, held.load = make_tagger(), load
+    return held.tagger
+
+
+def with_tagged_entities(df: DataFrame, make_tagger: Callable[[], Tagger], kept_types=tx.KEPT_ENTITY_TYPES,
+                         text_col: str = "summary", out: str = "entities") -> DataFrame:
+    """Add ``out``: the entities that a tagger of the caller's own finds, in its order.
+
+    A tagger takes a text and returns (name, type) pairs, of which ``kept_types`` stay.
+    ``make_tagger`` builds one, for example by reading a model; it is called once in each
+    worker process, however many tasks and texts the worker handles. Null and
+    empty texts have no entities and are not shown to the tagger."""
+    load, kept = uuid.uuid4().hex, frozenset(kept_types)
+    separator, none = tx.LIST_SEPARATOR, tx.NO_ENTITIES
+
+    @F.pandas_udf("string")
+    def tagged(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        find = _loaded_tagger(load, make_tagger)
+        listed = lambda text: separator.join(f"{name} ({kind})" for name, kind in find(text) if kind in kept)
+        for texts in batches:
+            yield pd.Series([(listed(text) if text else "") or none for text in texts], dtype=object)
+
+    return df.withColumn(out, tagged(F.col(text_col)))
+
+
 def with_topic(df: DataFrame, text_col: str = "summary", out: str = "topic_id", rules=tx.TOPIC_RULES,
                default=tx.DEFAULT_TOPIC) -> DataFrame:
     """Add ``out``: the number of the first topic rule matching the lower-cased text."""

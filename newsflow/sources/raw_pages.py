@@ -38,20 +38,15 @@ ITEM_JSON_SCHEMA = T.StructType([
     T.StructField("launches", T.ArrayType(T.StringType())),
     T.StructField("events", T.ArrayType(T.StringType())),
 ])
-PAGE_JSON_SCHEMA = T.ArrayType(ITEM_JSON_SCHEMA)
 
 ITEM_FIELDS = [f.name for f in ITEM_JSON_SCHEMA.fields]
 
 
-def is_json_array(body) -> F.Column:
-    """True when the text is one complete JSON array."""
-    return F.json_array_length(body).isNotNull()
-
-
 def split_records(body: str | None) -> list[str] | None:
     """The elements of a JSON array, each exactly as it stands in the text; null if the
     text is not a complete array."""
-    decoder, records = json.JSONDecoder(strict=False), []
+    # Numbers stay text: only where a record ends matters here.
+    decoder, records = json.JSONDecoder(strict=False, parse_int=str, parse_float=str), []
     skip = lambda at: WHITESPACE.match(body, at).end()
     try:
         at = skip(0)
@@ -66,9 +61,10 @@ def split_records(body: str | None) -> list[str] | None:
                 at = skip(at + 1)
             elif body[at] != "]":
                 return None
-    except (TypeError, IndexError, ValueError):
+        # Text after the array makes it no array.
+        return records if skip(at + 1) == len(body) else None
+    except (TypeError, IndexError, ValueError, RecursionError):
         return None
-    return records
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -77,17 +73,25 @@ def record_texts(bodies: pd.Series) -> pd.Series:
     return bodies.map(split_records)
 
 
+def is_json_array(body) -> F.Column:
+    """True when the text is one complete JSON array."""
+    return record_texts(body).isNotNull()
+
+
 def parse_pages(spark: SparkSession, pages: DataFrame, key: str = "page_id", keep=()) -> tuple[DataFrame, DataFrame]:
     """(items, quarantine) from page files with a ``body`` column.
 
     items: one row per array element with ``key``, ``position`` (0-based), the
-    item fields (times as UTC ``timestamp_ntz``) and the ``keep`` columns.
+    item fields (times as UTC ``timestamp_ntz``) and the ``keep`` columns. Each record is
+    parsed by itself; one that is no object has null fields and costs no other record.
     quarantine: ``key`` and the ``keep`` columns of bodies that are not one
     complete JSON array.
     """
-    valid = is_json_array(F.col("body"))
-    parsed = pages.where(valid).select(
-        key, *keep, F.posexplode(F.from_json("body", PAGE_JSON_SCHEMA, {"mode": "PERMISSIVE"})).alias("position", "_i")
+    split = pages.select(key, *keep, record_texts("body").alias("_records"))
+    # An array inside the page is no record either, though the parser would take its first element.
+    record = F.when(F.col("_record").startswith("{"), F.col("_record"))
+    parsed = split.select(key, *keep, F.posexplode("_records").alias("position", "_record")).select(
+        key, *keep, "position", F.from_json(record, ITEM_JSON_SCHEMA, {"mode": "PERMISSIVE"}).alias("_i")
     )
     items = parsed.select(
         key, *keep, F.col("position").cast("int"),
@@ -97,7 +101,7 @@ def parse_pages(spark: SparkSession, pages: DataFrame, key: str = "page_id", kee
             for f in ITEM_FIELDS
         ],
     )
-    quarantine = pages.where(~valid | F.col("body").isNull()).select(key, *keep)
+    quarantine = split.where(F.col("_records").isNull()).select(key, *keep)
     return items, quarantine
 
 

@@ -15,7 +15,8 @@ from newsflow.functions import text as tx
 from newsflow.operators import loads, star
 from newsflow.plans import analytics, page_audit, raw, similarity, warehouse
 from newsflow.plans.inputs import Inputs
-from newsflow.sources.raw_pages import ITEM_FIELDS, split_records
+from newsflow.session import scratch_dir
+from newsflow.sources.raw_pages import ITEM_FIELDS, parse_pages, split_records
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -150,3 +151,17 @@ def test_repaired_keys(spark):
     assert sorted(map(tuple, repaired.select("item_id", "source_id", "old_rows").collect())) == [(10, 1, 2), (11, 1, 1), (12, 3, 1), (13, 4, 1)]
     again = star.kept_keys(repaired.drop("old_rows"), dim).where(F.col("old_rows") != 1)
     assert again.count() == 0
+
+
+def test_odd_elements_cost_no_other_record(spark):
+    """Numbers, nulls, strings and arrays among the records, and text after the array. Bodies are made up."""
+    bodies = ['[{"id":1},5,{"id":2}]', '[null, "{\\"id\\":3}", [{"id":4}], {"id":5,"featured":"yes","title":"t"}]', "[]",
+              '[{"id":6}] trailing', '[{"id":7}', '{"id":8}', None, "", ' [ {"id":9} ] \n', "[" * 100_000]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string")
+    items, quarantine = parse_pages(spark, pages)
+    got = {(r.page_id, r.position): r.id for r in items.collect()}
+    assert got == {(0, 0): 1, (0, 1): None, (0, 2): 2, (1, 0): None, (1, 1): None, (1, 2): None, (1, 3): 5, (8, 0): 9}
+    assert items.where("id = 5").first().title == "t"
+    assert sorted(r.page_id for r in quarantine.collect()) == [3, 4, 5, 6, 7, 9]
+    landed = page_audit.land_records(pages.selectExpr("page_id", "'blog' AS kind", "1L AS run_id", "body"), scratch_dir(spark, "odd_records"))
+    assert {(r.page_id, r.position) for r in landed.collect()} == set(got)

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import random
+import re
+import uuid
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from newsflow.functions.text import fold_value
 from newsflow.operators import enrich as en
-from newsflow.operators import tagger
+from newsflow.operators import star, tagger
+from newsflow.plans import tagging
 from newsflow.plans.inputs import Inputs
 from newsflow.session import checkpoint_root
 
@@ -49,3 +57,61 @@ def test_trained_model_writes_separate_entities(spark):
     got = {r.item_id: r.entities for r in tagger.tag(tagger.train(tokens, max_tokens=120), tokens).collect()}
     want = ["NASA (ORGANIZATION), ESA (ORGANIZATION)", "NASA (ORGANIZATION)", "ESA (ORGANIZATION)"]
     assert got == {i: want[i % 4] for i in range(40) if i % 4 < 3}
+
+
+def test_scores_match_entities_one_to_one(spark):
+    """Against a plain count of matches, with repeats on either side."""
+    rng = random.Random(6)
+    draw = lambda: [(rng.randrange(5), rng.choice("AB"), rng.choice(["PERSON", "GPE"])) for _ in range(60)]
+    labelled, predicted = draw(), draw()
+    schema = "sample_id long, name string, entity_type string"
+    got = {r.entity_type: r for r in tagging.entity_scores(spark.createDataFrame(labelled, schema), spark.createDataFrame(predicted, schema)).collect()}
+    for kind in ("PERSON", "GPE", "ORGANIZATION", "ALL"):
+        left = [e for e in labelled if kind in ("ALL", e[2])]
+        found, correct = [e for e in predicted if kind in ("ALL", e[2])], 0
+        want = (len(left), len(found))
+        for entity in found:
+            if entity in left:
+                left.remove(entity)
+                correct += 1
+        shares = tuple(correct / n if n else None for n in want[::-1])
+        assert tuple(got[kind])[1:] == (*want, correct, *shares)
+
+
+def test_evaluation_reads_all_labelled_summaries(spark, small_dir):
+    got = {r.entity_type: r for r in tagging.model_entity_tagging_eval(spark, small_dir).collect()}
+    samples = spark.read.parquet(f"{small_dir}/labelled_summaries.parquet").collect()
+    for kind in tagger.TYPES:
+        names = [fold_value(e.name) for s in samples for e in s.entities or [] if e and e.entity_type == kind]
+        assert got[kind].labelled == sum(bool(n) for n in names)
+    for column in ("labelled", "predicted", "correct"):
+        assert got["ALL"][column] == sum(got[kind][column] for kind in tagger.TYPES)
+    assert got["ALL"].precision > 0.5 and got["ALL"].recall > 0.2
+
+
+def test_own_tagger_is_made_once_in_each_worker(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def make():
+        (Path(folder) / f"{os.getpid()}-{uuid.uuid4().hex}").touch()
+        return lambda text: [(word, "LONG" if len(word) > 3 else "SHORT") for word in text.split()]
+
+    # Made-up texts over more tasks than there are workers.
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate(["an orbiter flies", "", None, "to it"] * 20)], "id int, summary string")
+    got = en.with_tagged_entities(texts.repartition(24), make, ("LONG",)).collect()
+    want = ["orbiter (LONG), flies (LONG)", "No entities", "No entities", "No entities"]
+    assert all(r.entities == want[r.id % 4] for r in got) and len(got) == 80
+    makers = [path.name.split("-")[0] for path in tmp_path.iterdir()]
+    assert len(makers) == len(set(makers)) >= 1
+
+
+def test_facts_with_vehicles_as_entities(spark, small_dir):
+    inp = Inputs(spark, small_dir)
+    cols = ("kind", "item_id", "updated_at", "fetched_at", "run_id", "page_no", "summary", "news_site")
+    texts = star.lookup_source(inp.current(columns=cols), inp.site_lookup).collect()
+    want = {}
+    for r in texts:
+        runs = re.findall("[A-Za-z0-9-]+", fold_value(r.summary) or "")
+        named = [f"{w} (VEHICLE)" for w in runs if re.search("[A-Z]", w) and re.search("[0-9]", w)]
+        want[r.kind, r.item_id] = ", ".join(named) or "No entities"
+    assert {(r.kind, r.item_id): r.entities for r in tagging.caller_tagger_load(spark, small_dir).collect()} == want
