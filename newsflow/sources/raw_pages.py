@@ -91,7 +91,9 @@ def parse_pages(spark: SparkSession, pages: DataFrame, key: str = "page_id", kee
     # An array inside the page is no record either, though the parser would take its first element.
     record = F.when(F.col("_record").startswith("{"), F.col("_record"))
     parsed = split.select(key, *keep, F.posexplode("_records").alias("position", "_record")).select(
-        key, *keep, "position", F.from_json(record, ITEM_JSON_SCHEMA, {"mode": "PERMISSIVE"}).alias("_i")
+        key, *keep, "position",
+        # Exploding an array of one keeps the parse from being repeated for every field.
+        F.explode(F.array(F.from_json(record, ITEM_JSON_SCHEMA, {"mode": "PERMISSIVE"}))).alias("_i"),
     )
     items = parsed.select(
         key, *keep, F.col("position").cast("int"),
