@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsflow.operators import enrich as en
+from newsflow.operators import report_updates
 from newsflow.operators import reports as rp
 from newsflow.plans.inputs import Inputs
 from newsflow.plans.sql_common import FACTS_CTES
+from newsflow.session import scratch_dir
 
 
 def _trend(spark, root, kind):
@@ -69,6 +73,31 @@ def report_source_ranking(spark: SparkSession, root: str) -> DataFrame:
     return _ranking(spark, root, "report")
 
 
+COUNTED_COLUMNS = ("kind", "item_id", "run_id", "page_no", "updated_at", "published_at", "news_site", "summary")
+
+
+def update_reports(items: DataFrame, inp: Inputs, folder: str) -> DataFrame:
+    """Bring the nine reports in ``folder`` up to date with the landing runs of ``items``;
+    returns all changes that runs have made to them."""
+    sites = inp.site_lookup.select(F.col("name").alias("news_site"), F.col("name").alias("source"))
+    topics = inp.topics().withColumnRenamed("name", "topic")
+
+    def describe(rows: DataFrame) -> DataFrame:
+        tagged = en.with_topic(en.with_folded(rows, ("summary",)), rules=inp.rules, default=inp.default)
+        return tagged.join(sites, "news_site", "left").join(F.broadcast(topics), "topic_id")
+
+    report_updates.update_reports(items.select(*COUNTED_COLUMNS), folder, describe)
+    return report_updates.read_changes(items.sparkSession, folder)
+
+
+def incremental_reports(spark: SparkSession, root: str) -> DataFrame:
+    """What each landing run changed in the topic and source reports of each kind, edits
+    included, with each changed group's count after the run."""
+    inp = Inputs(spark, root)
+    changes = update_reports(inp.feed_items, inp, scratch_dir(spark, "reports"))
+    return changes.select("run_id", "kind", "report", "month", "month_of_year", "name", "change", "total")
+
+
 # DuckDB SQL stating the expected result over the raw tables, one per report.
 def _trend_sql(kind: str) -> str:
     return f"""WITH {FACTS_CTES}
