@@ -87,23 +87,33 @@ def parse_pages(spark: SparkSession, pages: DataFrame, key: str = "page_id", kee
     quarantine: ``key`` and the ``keep`` columns of bodies that are not one
     complete JSON array.
     """
-    split = pages.select(key, *keep, record_texts("body").alias("_records"))
+    return parse_split_pages(spark, split_pages(pages, (key, *keep)), (key, *keep))
+
+
+def split_pages(pages: DataFrame, columns) -> DataFrame:
+    """``columns`` of each page with ``_records``, the texts of its records; null for a body
+    that is not one complete JSON array."""
+    return pages.select(*columns, record_texts("body").alias("_records"))
+
+
+def parse_split_pages(spark: SparkSession, split: DataFrame, columns) -> tuple[DataFrame, DataFrame]:
+    """:func:`parse_pages` of the result of :func:`split_pages`, which callers may keep."""
     # An array inside the page is no record either, though the parser would take its first element.
     record = F.when(F.col("_record").startswith("{"), F.col("_record"))
-    parsed = split.select(key, *keep, F.posexplode("_records").alias("position", "_record")).select(
-        key, *keep, "position",
+    parsed = split.select(*columns, F.posexplode("_records").alias("position", "_record")).select(
+        *columns, "position",
         # Exploding an array of one keeps the parse from being repeated for every field.
         F.explode(F.array(F.from_json(record, ITEM_JSON_SCHEMA, {"mode": "PERMISSIVE"}))).alias("_i"),
     )
     items = parsed.select(
-        key, *keep, F.col("position").cast("int"),
+        *columns, F.col("position").cast("int"),
         *[
             parse_iso_utc(F.col(f"_i.{f}"), spark).alias(f) if f in ("published_at", "updated_at")
             else F.col(f"_i.{f}").alias(f)
             for f in ITEM_FIELDS
         ],
     )
-    quarantine = split.where(F.col("_records").isNull()).select(key, *keep)
+    quarantine = split.where(F.col("_records").isNull()).select(*columns)
     return items, quarantine
 
 
