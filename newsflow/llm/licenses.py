@@ -6,7 +6,9 @@ how often the whole corpus has them. If enough of a template is in a block, one
 template's few rarest words must be (prefix filter), the block must hold as many
 template words as the match needs (length filter), and enough of them must stand from
 that word on in the common order (positional filter). Only blocks that pass are
-compared word by word.
+compared word by word. There the words must also stand close together. Related notices,
+such as CC BY and CC BY-NC, share most words: a template is left out if a better one
+accounts for all its words in the block.
 """
 
 from __future__ import annotations
@@ -36,12 +38,17 @@ TEMPLATES = (
     ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-sa", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nc", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 # Least share of a template's words in a block, in percent.
 CONTAINMENT_PERCENT = 90
 BLOCK_WORDS = 64
+# Length of the run of words that must hold them, in percent of the template's distinct words.
+SPREAD_PERCENT = 150
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -98,10 +105,17 @@ def _blocks(words: Words, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return keys % len(ranks), np.append(first, len(keys)), block[first]
 
 
+def _together(hashes: np.ndarray, template: np.ndarray) -> int:
+    """Most distinct words of ``template`` in a run of words short enough to be its notice."""
+    places = np.flatnonzero(np.isin(hashes, template))
+    ends = np.searchsorted(places, places + len(template) * SPREAD_PERCENT // 100)
+    return max((len(np.unique(hashes[places[i:end]])) for i, end in enumerate(ends.tolist())), default=0)
+
+
 def _notices(words: Words, ranks: np.ndarray, templates: list[np.ndarray]) -> list[tuple[int, int, float]]:
     """(first word, template, containment) of every block that holds enough of a template."""
     held, first, start = _blocks(words, ranks)
-    sizes, found = np.diff(first), []
+    sizes, found = np.diff(first), {}
     block_of = np.repeat(np.arange(len(sizes)), sizes)
     for number, template in enumerate(templates):
         least = _least(len(template))
@@ -109,10 +123,20 @@ def _notices(words: Words, ranks: np.ndarray, templates: list[np.ndarray]) -> li
         # Words from this one on in the common order, itself included.
         enough = (first[1:][block_of] - np.arange(len(held)) >= least) & prefix
         for block in np.unique(block_of[enough]).tolist():
-            overlap = len(np.intersect1d(held[first[block] : first[block + 1]], template, assume_unique=True))
+            if len(np.intersect1d(held[first[block] : first[block + 1]], template, assume_unique=True)) < least:
+                continue
+            begin = int(start[block])
+            end = min(begin + BLOCK_WORDS, int(words.first[np.searchsorted(words.first, begin, side="right")]))
+            overlap = _together(words.hashes[begin:end], _TEMPLATE_WORDS[number])
             if overlap >= least:
-                found.append((int(start[block]), number, overlap / len(template)))
-    return found
+                own = frozenset(np.intersect1d(words.hashes[begin:end], _TEMPLATE_WORDS[number]).tolist())
+                found.setdefault(begin, {})[number] = (own, overlap / len(template))
+    # Of templates that account for the same words, the shorter one fits better.
+    better = lambda a, b, held: held[a][0] > held[b][0] or held[a][0] == held[b][0] and len(templates[a]) < len(templates[b])
+    return [
+        (begin, n, share) for begin, held in found.items() for n, (_, share) in held.items()
+        if not any(better(other, n, held) for other in held)
+    ]
 
 
 def _phrase_places(words: Words) -> list[tuple[int, str]]:
@@ -132,7 +156,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
 
     Words are runs of lower-cased letters, digits and characters beyond ASCII.
     ``_phrases`` has every place of a license's name; ``_notices`` every block of
-    words that holds at least 90 % of a template's. Null, empty and wordless texts
+    words that holds at least 90 % of a template's close together. Null, empty and wordless texts
     have none. Repeated rows count like others, and other columns pass through.
     """
     ranks = template_word_ranks(docs)

@@ -34,13 +34,19 @@ def test_license_names_and_notices(spark):
         )
         assert r["_n_words"] == len(words)
         assert sorted((p.start, p.label) for p in r["_phrases"]) == expected
-        # Every block that holds enough of a template, compared without filters.
+        # Every block that holds enough of a template close together, compared without filters.
         blocks = set()
         for start in range(0, len(words), 32):
+            block, held = words[start : start + 64], {}
             for label, template in licenses.TEMPLATES:
-                need = set(re.findall(r"[a-z0-9]+", template.lower()))
-                if 100 * len(need & set(words[start : start + 64])) >= 90 * len(need):
-                    blocks.add((start, label))
+                need = frozenset(re.findall(r"[a-z0-9]+", template.lower()))
+                most = max(len(need & set(block[i : i + len(need) * 3 // 2])) for i in range(len(block)))
+                if 100 * most >= 90 * len(need):
+                    held[need] = (need & set(block), label)
+            blocks |= {
+                (start, label) for need, (own, label) in held.items()
+                if not any(own < held[o][0] or own == held[o][0] and len(o) < len(need) for o in held)
+            }
         assert {(n.start, n.label) for n in r["_notices"]} == blocks
     assert licenses.license_notices(spark.createDataFrame([], SCHEMA)).count() == 0
 
@@ -58,6 +64,20 @@ in the Software without restriction"""
     assert {r.doc_id: {n.label for n in r["_notices"]} for r in found} == {0: {"bsd"}, 1: {"mit"}, 2: {"bsd"}, 3: {"mit"}}
 
 
+def test_related_licenses_and_scattered_words(spark):
+    notices = {
+        "Licensed under CC BY 4.0": {"cc-by"}, "Licensed under CC BY-NC 4.0.": {"cc-by-nc"}, "licensed under CC BY-SA 4.0": {"cc-by-sa"},
+        "Licensed under a Creative Commons Attribution 4.0 International License.": {"cc-by"},
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": {"cc-by-nc"},
+        "Licensed under a Creative Commons\n// Attribution-ShareAlike 4.0 International License.": {"cc-by-sa"},
+        "licensed by the state, and under a cc of 4 cars. 0 left": set(),
+        "Licensed under the terms of the Apache License, Version 2.0": {"apache"},
+    }
+    rows = [(i, text, "x", 1) for i, text in enumerate(notices)]
+    found = {r.text: {n.label for n in r["_notices"]} for r in licenses.license_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == notices
+
+
 def test_quality_counts(spark):
     rng = random.Random(8)
     prose = " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(900))
