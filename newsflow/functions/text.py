@@ -1,18 +1,17 @@
 """Column expressions for the text enrichment of feed items.
 
-Everything here is a Catalyst expression except the ASCII fold, which needs
-Unicode NFKD decomposition that Spark has no built-in function for; it runs as
-an Arrow-batched pandas UDF.
+Everything here is a Catalyst expression. Spark has no function for Unicode NFKD
+decomposition, which the ASCII fold needs; the characters that it changes into ASCII
+are listed once by Python and looked up by Spark's string functions.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from functools import cache
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Topic rules: tried in order against the lower-cased folded summary, the first
 # rule with any pattern occurring anywhere (plain substring, no word boundaries)
@@ -51,9 +50,35 @@ def fold_value(text: str | None) -> str | None:
     return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
 
 
-@F.pandas_udf(T.StringType())
-def _fold_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(fold_value, na_action="ignore")
+@cache
+def _fold_tables() -> tuple[dict[str, str], list[tuple[int, int]]]:
+    """Characters outside ASCII that fold to one ASCII character, and ranges of code points
+    that hold all those that fold to several. Characters of neither kind are deleted.
+
+    None beyond the second Unicode plane folds to anything."""
+    folded = {ch: fold_value(ch) for ch in map(chr, range(0x80, 0x20000)) if unicodedata.decomposition(ch)}
+    ranges: list[tuple[int, int]] = []
+    for code in (ord(c) for c, f in folded.items() if len(f) > 1):
+        near = ranges and code - ranges[-1][1] <= 64
+        ranges.append((ranges.pop()[0] if near else code, code))
+    return {c: f for c, f in folded.items() if len(f) == 1}, ranges
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.char_length(text)
+
+
+def _fold_character(char: Column) -> Column:
+    """What one character outside ASCII folds to."""
+    single, ranges = _fold_tables()
+    swapped = F.translate(char, "".join(single), "".join(single.values()))
+    # One line for each character of the ranges, so that every search finds its line.
+    lines = F.lit("\n".join(f"{chr(c)}\t{fold_value(chr(c))}" for low, high in ranges for c in range(low, high + 1)))
+    found = F.call_function("substring_index", lines, F.concat(char, F.lit("\t")), F.lit(-1))
+    spelled = "".join(f"\\x{{{low:X}}}-\\x{{{high:X}}}" for low, high in ranges)
+    return F.when(char.rlike(f"[{spelled}]"), F.substring_index(found, "\n", 1)).otherwise(
+        F.regexp_replace(swapped, r"[^\x00-\x7F]", "")
+    )
 
 
 def fold(col: Column | str) -> Column:
@@ -62,7 +87,10 @@ def fold(col: Column | str) -> Column:
     Null stays null and the empty string stays empty. Pure-ASCII values pass
     through unchanged, so folding is idempotent.
     """
-    return _fold_udf(F.col(col) if isinstance(col, str) else col)
+    text = F.col(col) if isinstance(col, str) else col
+    pieces = F.regexp_extract_all(text, F.lit(r"[\x00-\x7F]+|[^\x00-\x7F]"), 0)
+    folded = F.transform(pieces, lambda piece: F.when(_is_ascii(piece), piece).otherwise(_fold_character(piece)))
+    return F.when(_is_ascii(text), text).otherwise(F.array_join(folded, ""))
 
 
 def tokens(folded: Column) -> Column:

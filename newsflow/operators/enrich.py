@@ -1,8 +1,6 @@
 """Text enrichment of current items: fold, keywords, entities and topic.
 
-All steps are per-row and need no shuffle. The fold is the only Python stage
-(one Arrow-batched UDF node for title and summary together); keywords, topic
-and entities are Catalyst expressions inside whole-stage code generation.
+All steps are per-row Catalyst expressions: they need no shuffle and no Python worker.
 
 The stop-word list enters as a scalar subquery. The gazetteer is compiled into the
 expression; the caller can choose a join instead (:func:`with_entities`).

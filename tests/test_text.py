@@ -58,6 +58,21 @@ def test_fold_column_is_ascii_and_idempotent(spark):
     assert all(v is None or v.isascii() for v in a)
 
 
+def test_fold_column_equals_nfkd_for_every_code_point(spark):
+    # Surrogates are no characters of their own.
+    codes = spark.range(1, 0x110000).where("id NOT BETWEEN 55296 AND 57343")
+    char = F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32")
+    rows = codes.select(char.alias("c")).select("c", tx.fold(F.concat(F.lit("a"), "c", F.lit("b"), "c")).alias("folded")).toPandas()
+    assert len(rows) == 0x10FFFF - 2048
+    assert [c for c, folded in zip(rows.c, rows.folded, strict=True) if folded != tx.fold_value(f"a{c}b{c}")] == []
+
+
+def test_enrichment_needs_no_python_worker(spark, stop_words, gazetteer):
+    items = spark.createDataFrame([("Añó ½",) * 2], "title string, summary string")
+    plan = en.enrich(items, stop_words, gazetteer)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
+
+
 KEYWORD_CASES = [
     (None, "No keywords"),
     ("", "No keywords"),
