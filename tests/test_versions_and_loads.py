@@ -11,7 +11,7 @@ from newsflow.operators.versions import first_landings, latest_versions
 from newsflow.plans.inputs import Inputs
 from newsflow.plans.warehouse import open_warehouse, refresh
 from newsflow.session import scratch_dir
-from newsflow.sources.warehouse import ParquetStore
+from newsflow.sources.warehouse import BucketedStore, ParquetStore
 
 T = dt.datetime
 
@@ -78,3 +78,33 @@ def test_load_fact_skips_stored_ids(spark, small_dir):
     n = store.read("fact_blog").count()
     loads.load_fact(store, "blog", facts)
     assert store.read("fact_blog").count() == n
+
+
+def _exchanges_of_stored_side(spark, store, table: str) -> int:
+    """Shuffles in the plan of the anti-join that a load runs, below its stored side."""
+    incoming = spark.range(100_000).withColumnRenamed("id", "blog_id")
+    new = incoming.join(store.read(table).select("blog_id"), "blog_id", "left_anti")
+    # The incoming side is shuffled in any case.
+    return new._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") - 1
+
+
+def test_bucketed_facts_are_extended_without_shuffling_the_stored_side(spark, small_dir):
+    inp = Inputs(spark, small_dir)
+    folder = scratch_dir(spark, "test_buckets")
+    store = open_warehouse(spark, inp, BucketedStore(spark, folder, f"test_{folder[-12:]}", buckets=8))
+    facts = inp.facts(("blog",), star.dim_lookup(store.read(loads.DIM_TABLE)))
+    loads.load_fact(store, "blog", facts.where("item_id % 3 > 0"))
+    first = store.read("fact_blog").count()
+    loads.load_fact(store, "blog", facts)
+    assert first < store.read("fact_blog").count() == facts.count()
+    loads.load_fact(store, "blog", facts)
+    assert store.read("fact_blog").count() == facts.count()
+    assert store.read("fact_blog").exceptAll(star.to_fact(facts, "blog")).isEmpty()
+    plain = ParquetStore(spark, folder)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _exchanges_of_stored_side(spark, plain, "fact_blog") == 1
+        assert _exchanges_of_stored_side(spark, store, "fact_blog") == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
