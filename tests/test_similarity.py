@@ -113,3 +113,23 @@ def test_frequent_tokens_and_large_groups_are_spread_over_blocks(spark, monkeypa
         listed = [((r.kind_a, r.item_id_a), (r.kind_b, r.item_id_b)) for r in sim.near_duplicate_pairs(members, pairs).collect()]
         assert len(listed) == len(set(listed)) and set(listed) <= want and len(listed) >= 0.99 * len(want)
     assert sim._blocks_of(members, ["set_id"]).agg({"_blocks": "max"}).first()[0] == 6
+
+
+def test_sets_of_a_small_vocabulary_share_few_keys(spark):
+    """Unrelated sets over few words, which all have frequent words in common, are hardly ever compared."""
+    rng = random.Random(3)
+    vocab = [f"w{i}" for i in range(400)]
+    sets = {}
+    for i in range(500):
+        base = rng.sample(vocab, rng.choice([8, 20, 45, 90, 150]))
+        sets[("article", i)] = set(base)
+        if i % 5 == 0:
+            changed = rng.randrange(len(base) // 8 + 1)
+            sets[("blog", i)] = set(base[changed:]) | set(rng.sample(vocab, rng.randrange(len(base) // 9 + 1)))
+    rows = [(k, i, sorted(v)) for (k, i), v in sets.items()]
+    members, uniq = sim.keyword_sets(spark.createDataFrame(rows, "kind string, item_id long, kw array<string>"))
+    got = sim.near_duplicate_pairs(members, sim.similar_set_pairs(uniq)).collect()
+    assert {((r.kind_a, r.item_id_a), (r.kind_b, r.item_id_b)) for r in got} == set(_brute(sets))
+    keys = sim._sketched(uniq).select("sketch", "_hashes").mapInArrow(sim._part_keys(4, 5), sim.KEY_ROWS)
+    met = keys.groupBy("key").count().selectExpr("sum(count * (count - 1) / 2) AS pairs").first().pairs
+    assert met < 0.05 * len(sets) ** 2 / 2
