@@ -131,3 +131,10 @@ def test_other_errors_raise_without_retry(status):
     with pytest.raises(feed.FeedError):
         feed.fetch(ScriptedTransport(3, [status]), "u", {}, sleep=waits.append)
     assert waits == []
+
+
+def test_workers_get_few_pages_at_a_time(spark):
+    """An Arrow batch would hold all pages of a partition, up to 10,000."""
+    pages = spark.range(3).selectExpr("id AS page_id", "'[{\"id\": 1}]' AS body")
+    plan = raw_pages.split_pages(pages, ("page_id",))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "Arrow" not in plan
