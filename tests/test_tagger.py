@@ -115,3 +115,9 @@ def test_facts_with_vehicles_as_entities(spark, small_dir):
         named = [f"{w} (VEHICLE)" for w in runs if re.search("[A-Z]", w) and re.search("[0-9]", w)]
         want[r.kind, r.item_id] = ", ".join(named) or "No entities"
     assert {(r.kind, r.item_id): r.entities for r in tagging.caller_tagger_load(spark, small_dir).collect()} == want
+
+
+def test_model_learns_from_a_bounded_part_of_the_texts(spark):
+    texts = spark.range(2000).selectExpr("'blog' AS kind", "id AS item_id", "'NASA met the crew' AS summary")
+    assert tagger.training_texts(texts, max_tokens=8000).count() == 2000
+    assert 350 < tagger.training_texts(texts, max_tokens=2000).count() < 650
