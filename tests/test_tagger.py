@@ -59,6 +59,25 @@ def test_trained_model_writes_separate_entities(spark):
     assert got == {i: want[i % 4] for i in range(40) if i % 4 < 3}
 
 
+def test_whole_texts_and_token_rows_give_the_same_entities(spark):
+    names = spark.createDataFrame(
+        [("NASA", "ORGANIZATION"), ("ESA", "ORGANIZATION"), ("Jane Roe", "PERSON"), ("Mars", "GPE")], "name string, entity_type string"
+    )
+    # Made-up summaries.
+    rng, words = random.Random(4), ["NASA,", "ESA", "Jane Roe", "Jane", "Mars's", "the", "crew-7", "met.", "(today)", "\u00e9t\u00e9"]
+    lines = [" ".join(rng.choices(words, k=rng.randrange(12))) for _ in range(200)] + [None, "", "..."]
+    texts = spark.createDataFrame([("blog", i, t) for i, t in enumerate(lines)], "kind string, item_id long, summary string")
+    tokens = tagger.token_table(texts, names)
+    model = tagger.train(tokens.where("item_id < 30"), max_iter=5)
+    want = {tuple(r) for r in tagger.entities(model, tokens).collect()}
+    found = tagger.with_model_entities(texts, model)
+    assert {tuple(r) for r in found.select("kind", "item_id", F.inline("entities")).collect()} == want and len(want) > 100
+    assert found.count() == len(lines)
+    # Texts are tagged as they are, without a shuffle or a row for each token.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Generate" not in plan
+
+
 def test_scores_match_entities_one_to_one(spark):
     """Against a plain count of matches, with repeats on either side."""
     rng = random.Random(6)
