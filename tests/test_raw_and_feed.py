@@ -138,3 +138,13 @@ def test_workers_get_few_pages_at_a_time(spark):
     pages = spark.range(3).selectExpr("id AS page_id", "'[{\"id\": 1}]' AS body")
     plan = raw_pages.split_pages(pages, ("page_id",))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" in plan and "Arrow" not in plan
+
+
+def test_workers_hold_a_bounded_number_of_pages(spark):
+    """Rows come in batches; a worker has read a whole batch before it splits its first page."""
+    setting = "spark.sql.execution.python.udf.maxRecordsPerBatch"
+    spark.conf.unset(setting)
+    pages = spark.range(3).selectExpr("id AS page_id", "'[{\"id\": 1}]' AS body")
+    split = raw_pages.split_pages(pages, ("page_id",))
+    assert int(spark.conf.get(setting)) == raw_pages.PAGES_AT_A_TIME <= 10
+    assert [len(r._records) for r in split.collect()] == [1, 1, 1]
