@@ -14,8 +14,12 @@ from newsflow.sources.tables import stop_word_array
 ORDER = ("kind", "item_id", "updated_at", "fetched_at", "run_id", "page_no")
 
 
-def _folded_current(inp: Inputs, *extra) -> DataFrame:
-    cur = inp.current(columns=ORDER + ("summary",) + extra)
+# Landed rows of a task that counts every term of its items.
+TERM_TASK_ROWS = 5_000
+
+
+def _folded_current(inp: Inputs, *extra, rows_per_task: int | None = None) -> DataFrame:
+    cur = inp.current(columns=ORDER + ("summary",) + extra, rows_per_task=rows_per_task)
     return en.with_folded(cur, ("summary",))
 
 
@@ -61,7 +65,7 @@ def launch_mentions(spark: SparkSession, root: str) -> DataFrame:
 def tfidf_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """The five highest TF-IDF terms of each current item's summary."""
     inp = Inputs(spark, root)
-    return an.tfidf_top_terms(_folded_current(inp), stop_word_array(inp.table("stop_words")))
+    return an.tfidf_top_terms(_folded_current(inp, rows_per_task=TERM_TASK_ROWS), stop_word_array(inp.table("stop_words")))
 
 
 def entity_source_reach(spark: SparkSession, root: str) -> DataFrame:

@@ -108,3 +108,11 @@ def test_bucketed_facts_are_extended_without_shuffling_the_stored_side(spark, sm
         assert _exchanges_of_stored_side(spark, store, "fact_blog") == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_more_items_mean_more_tasks_not_larger_ones(spark, small_dir):
+    inp = Inputs(spark, small_dir)
+    dealt = inp.current(rows_per_task=50)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > inp.feed_items.count() / 100 and max(sizes) < 100
+    assert dealt.exceptAll(inp.current()).isEmpty() and dealt.count() == inp.current().count()
