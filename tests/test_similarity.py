@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from newsflow.operators import similarity as sim
 
 
@@ -133,3 +135,14 @@ def test_sets_of_a_small_vocabulary_share_few_keys(spark):
     keys = sim._sketched(uniq).select("sketch", "_hashes").mapInArrow(sim._part_keys(4, 5), sim.KEY_ROWS)
     met = keys.groupBy("key").count().selectExpr("sum(count * (count - 1) / 2) AS pairs").first().pairs
     assert met < 0.05 * len(sets) ** 2 / 2
+
+
+def test_sets_that_only_seem_similar_are_dropped_before_their_words_are_compared(spark):
+    rng = random.Random(5)
+    rows = [(str(i).encode(), rng.sample([f"w{j}" for j in range(400)], 40)) for i in range(500)]
+    sets = spark.createDataFrame(rows, "set_id binary, kw array<string>").withColumn("n", F.size("kw"))
+    sketched = sim._sketched(sets)
+    # All sets share one key, so every two of them meet.
+    none = [F.lit(0).cast("bigint").alias(c) for c in sim.LONG_SKETCH]
+    keyed = sketched.select(F.lit(1).cast("bigint").alias("key"), "sketch", F.col("n").cast("bigint").alias("n"), *none)
+    assert sim._near(keyed, sketched, 4, 5).count() == 0
