@@ -148,3 +148,33 @@ def test_workers_hold_a_bounded_number_of_pages(spark):
     split = raw_pages.split_pages(pages, ("page_id",))
     assert int(spark.conf.get(setting)) == raw_pages.PAGES_AT_A_TIME <= 10
     assert [len(r._records) for r in split.collect()] == [1, 1, 1]
+
+
+def test_workers_return_places_instead_of_texts():
+    """A page may hold any number of records, and lists of their texts would take as much memory again."""
+    # Made-up bodies with characters of one to four bytes.
+    body = ' [ {"a": "é…🚀"} ,\n"ü", [1, {"b": 2.50}] ] '
+    places = raw_pages.record_places.func(body)
+    assert [body.encode()[at - 1:at - 1 + size].decode() for at, size in places] == raw_pages.split_records(body)
+    assert len(places) == 3 and raw_pages.record_places.func("[]") == []
+    assert [raw_pages.record_places.func(b) for b in (None, "{}", body[:-3])] == [None] * 3
+
+
+def test_records_are_cut_out_as_they_stand(spark):
+    # Made-up pages; the one added last has a byte that is no UTF-8.
+    bodies = [' [ {"a": "é…🚀"} ,\n"ü", 1.50 ]\n', "[]", "[1", None]
+    pages = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "page_id long, body string").unionByName(
+        spark.sql("SELECT 4L AS page_id, CAST(X'5B22FF222C22C3A9225D' AS STRING) AS body"))
+    split = raw_pages.split_pages(pages, ("page_id",))
+    want = {i: raw_pages.split_records(b) for i, b in enumerate(bodies)} | {4: ['"\ufffd"', '"é"']}
+    assert {r.page_id: r._records for r in split.collect()} == want
+    got = {(r.page_id, r.position): r.text for r in raw_pages.each_record(split, ("page_id",), "text").collect()}
+    assert got == {(i, n): t for i, texts in want.items() for n, t in enumerate(texts or [])}
+
+
+def test_pages_are_split_once(spark):
+    """Each Python step of a task has a worker of its own, with pages of its own."""
+    pages = spark.range(3).selectExpr("id AS page_id", "'[{\"id\": 1}]' AS body")
+    items, _ = raw_pages.parse_pages(spark, pages)
+    plan = items.where("id IS NOT NULL")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1
